@@ -106,14 +106,12 @@ OBJECT_EVENTS = _struct(
 )
 
 # The JSON a shop listing page embeds in its __NEXT_DATA__ script element.
+_PRODUCT = _struct(
+    ("name", _STR), ("originalPrice", T.DecimalType(12, 2)), ("applicablePrice", T.DecimalType(12, 2)),
+    ("type", _STR), ("discount", _struct(("value", _DBL))),
+)
 PRODUCT_PAGE_DATA = _struct(
-    ("props", _struct(("initialState", _struct(("search", _struct(
-        ("products", T.ArrayType(_struct(
-            ("name", _STR), ("originalPrice", T.DecimalType(12, 2)),
-            ("applicablePrice", T.DecimalType(12, 2)), ("type", _STR),
-            ("discount", _struct(("value", _DBL))),
-        ))),
-    ))))))),
+    ("props", _struct(("initialState", _struct(("search", _struct(("products", T.ArrayType(_PRODUCT)))))))),
 )
 
 API_INFO = _struct(("count", _LONG), ("pages", _LONG), ("next", _STR), ("prev", _STR))
