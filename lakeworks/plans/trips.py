@@ -397,6 +397,20 @@ SELECT c.dimension, c.code, l.label FROM codes c LEFT JOIN labels l USING (dimen
 """
 
 
+def predict_trip_duration(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Trip duration learnt from yellow trips before July 2021 and predicted for every later trip.
+
+    Without ``model_path`` the model is fitted and saved under a fresh folder
+    of the shared storage; with one, a saved model there is reused.
+    """
+    from lakeworks.operators.duration import predict_durations
+    from lakeworks.session import run_dir
+
+    prepare(spark)
+    path = model_path or f"{run_dir(spark, 'duration-model')}/model"
+    return predict_durations(_yellow(spark, root), model_path=path)
+
+
 def write_star_schema(spark: SparkSession, yellow_path: str, out_dir: str) -> dict[str, str]:
     """Write the fact table (every yellow trip, unchanged) and one table per dimension."""
     prepare(spark)

@@ -46,7 +46,7 @@ read_csv_or_empty = read_csv_typed
 
 
 def infer_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0,
-                 timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> T.StructType:
+                 timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]") -> T.StructType:
     """Column types inferred from a CSV file's content (a sample when ``sampling_ratio`` < 1)."""
     return (
         spark.read.option("header", True)
