@@ -1,0 +1,92 @@
+"""Every job that SQL can state is compared with that SQL run in DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from lakeworks.plans import bars, changes, cleaning, entities, loading, publish, quality, retail, streams, trips
+from tests.conftest import same_rows
+
+CASES = [
+    (trips.monthly_revenue_report, trips.MONTHLY_REVENUE_SQL),
+    (trips.zone_revenue_comparison, trips.ZONE_REVENUE_COMPARISON_SQL),
+    (trips.trips_per_service, trips.TRIPS_PER_SERVICE_SQL),
+    (trips.same_day_trips, trips.SAME_DAY_TRIPS_SQL),
+    (trips.daily_max_distance, trips.DAILY_MAX_DISTANCE_SQL),
+    (trips.longest_trip_hours, trips.LONGEST_TRIP_HOURS_SQL),
+    (trips.busiest_pickup_zone, trips.BUSIEST_PICKUP_ZONE_SQL),
+    (trips.hire_trips_on_day, trips.HIRE_TRIPS_ON_DAY_SQL),
+    (trips.base_codes, trips.BASE_CODES_SQL),
+    (trips.demand_profile, trips.DEMAND_PROFILE_SQL),
+    (trips.popular_routes, trips.POPULAR_ROUTES_SQL),
+    (trips.zone_imbalance, trips.ZONE_IMBALANCE_SQL),
+    (trips.group_minimum, trips.GROUP_MINIMUM_SQL),
+    (trips.conditional_counts, trips.CONDITIONAL_COUNTS_SQL),
+    (trips.label_from_lookup, trips.LABEL_FROM_LOOKUP_SQL),
+    (trips.rounded_mean_of_sum, trips.ROUNDED_MEAN_OF_SUM_SQL),
+    (trips.trip_star_schema, trips.TRIP_STAR_SCHEMA_SQL),
+    (cleaning.clean_market_prices, cleaning.CLEAN_MARKET_PRICES_SQL),
+    (cleaning.market_price_duplicates, cleaning.MARKET_PRICE_DUPLICATES_SQL),
+    (cleaning.check_unique, cleaning.CHECK_UNIQUE_SQL),
+    (cleaning.duplicate_count, cleaning.DUPLICATE_COUNT_SQL),
+    (cleaning.null_profile, cleaning.NULL_PROFILE_SQL),
+    (cleaning.merge_visits_orders, cleaning.MERGE_VISITS_ORDERS_SQL),
+    (quality.check_rows, quality.CHECK_ROWS_SQL),
+    (quality.check_relationship, quality.CHECK_RELATIONSHIP_SQL),
+    (quality.check_freshness, quality.CHECK_FRESHNESS_SQL),
+    (publish.write_audit_publish, publish.WRITE_AUDIT_PUBLISH_SQL),
+    (publish.publish_with_signal, publish.PUBLISH_WITH_SIGNAL_SQL),
+    (publish.incremental_load, publish.YELLOW_ALL_SQL),
+    (retail.retail_reports, retail.RETAIL_REPORTS_SQL),
+    (retail.average_discount_by_category, retail.AVERAGE_DISCOUNT_BY_CATEGORY_SQL),
+    (retail.total_discount_by_category, retail.TOTAL_DISCOUNT_BY_CATEGORY_SQL),
+    (retail.price_distribution_by_category, retail.PRICE_DISTRIBUTION_BY_CATEGORY_SQL),
+    (retail.discounted_product_counts, retail.DISCOUNTED_PRODUCT_COUNTS_SQL),
+    (retail.highest_discounts, retail.HIGHEST_DISCOUNTS_SQL),
+    (retail.lowest_discounts, retail.LOWEST_DISCOUNTS_SQL),
+    (retail.most_expensive_products, retail.MOST_EXPENSIVE_PRODUCTS_SQL),
+    (retail.cheapest_products, retail.CHEAPEST_PRODUCTS_SQL),
+    (entities.normalize_entities, entities.NORMALIZE_ENTITIES_SQL),
+    (entities.episode_appearances, entities.EPISODE_APPEARANCES_SQL),
+    (bars.daily_range_volume, bars.DAILY_RANGE_VOLUME_SQL),
+    (bars.price_trend, bars.PRICE_TREND_SQL),
+    (bars.support_resistance, bars.SUPPORT_RESISTANCE_SQL),
+    (bars.unusual_volume, bars.UNUSUAL_VOLUME_SQL),
+    (bars.volume_return_correlation, bars.VOLUME_RETURN_CORRELATION_SQL),
+    (streams.ride_count_stream, streams.RIDE_COUNT_STREAM_SQL),
+    (streams.running_vendor_counts, streams.RUNNING_VENDOR_COUNTS_SQL),
+    (streams.tumbling_vendor_counts, streams.TUMBLING_VENDOR_COUNTS_SQL),
+    (streams.branch_rides_by_amount, streams.BRANCH_RIDES_BY_AMOUNT_SQL),
+    (streams.distinct_stream_vendors, streams.DISTINCT_STREAM_VENDORS_SQL),
+    (streams.object_event_paths, streams.OBJECT_EVENT_PATHS_SQL),
+    (streams.avro_ride_roundtrip, streams.AVRO_RIDE_ROUNDTRIP_SQL),
+    (changes.replay_changes, changes.REPLAY_CHANGES_SQL),
+    (changes.apply_keyed_update, changes.APPLY_KEYED_UPDATE_SQL),
+    (changes.stamp_audit, changes.STAMP_AUDIT_SQL),
+    (changes.snapshot_history, changes.SNAPSHOT_HISTORY_SQL),
+    (changes.upsert_snapshot, changes.UPSERT_SNAPSHOT_SQL),
+    (changes.keep_previous_amount, changes.KEEP_PREVIOUS_AMOUNT_SQL),
+    (changes.latest_by_key, changes.LATEST_BY_KEY_SQL),
+    (changes.apply_deletes, changes.APPLY_DELETES_SQL),
+    (loading.csv_typed_roundtrip, publish.YELLOW_ALL_SQL),
+    (loading.trip_lake_by_month, loading.TRIP_LAKE_BY_MONTH_SQL),
+    (loading.load_trips, loading.LOAD_TRIPS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_job_matches_reference_sql(spark, sf_small, duck_small, job, sql):
+    got = job(spark, sf_small).collect()
+    want = duck_small.execute(sql).fetchall()
+    ok, info = same_rows(got, want)
+    assert ok, info
+
+
+def test_replay_equals_latest_snapshot(spark, sf_small, duck_small):
+    """Replaying every captured change rebuilds the latest daily extract."""
+    got = changes.replay_changes(spark, sf_small).collect()
+    want = duck_small.execute(
+        "SELECT * EXCLUDE (snapshot_date) FROM transaction_snapshots "
+        "WHERE snapshot_date = (SELECT MAX(snapshot_date) FROM transaction_snapshots)").fetchall()
+    ok, info = same_rows(got, want)
+    assert ok, info
