@@ -61,3 +61,20 @@ def utf8_text(binary: Column | str) -> Column:
     """Bytes as text, null when they are not valid UTF-8."""
     b = _col(binary)
     return F.when(F.is_valid_utf8(b), b.cast("string"))
+
+
+# Python literals that JSON spells differently.
+_PY_LITERALS = (("None", "null"), ("True", "true"), ("False", "false"))
+
+
+def parse_literal(c: Column | str, schema) -> Column:
+    """Parse a dict or list stored as Python text (``{'a': None, 'b': [1, 2]}``) into ``schema``.
+
+    ``None``, ``True`` and ``False`` outside single-quoted strings (an even
+    number of quotes follows them) become their JSON spellings; ``from_json``
+    accepts the single quotes as they are.
+    """
+    out = _col(c)
+    for py, js in _PY_LITERALS:
+        out = F.regexp_replace(out, rf"\b{py}\b(?=(?:[^']*'[^']*')*[^']*$)", js)
+    return F.from_json(out, schema)

@@ -69,3 +69,23 @@ def _next_day(day: str) -> str:
     import datetime as _dt
 
     return (_dt.date.fromisoformat(day) + _dt.timedelta(days=1)).isoformat()
+
+
+def parse_timestamp(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss", strict: bool = False) -> Column:
+    """Text to a time without zone; unparsable text is null unless ``strict``.
+
+    The lenient form parses in the session zone and converts back in the same
+    zone, which returns the text's own wall-clock time.
+    """
+    if strict:
+        return F.to_timestamp_ntz(_col(c), F.lit(fmt))
+    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+
+
+def date_parts(c: Column | str) -> dict[str, Column]:
+    """Calendar date, day of month and truncations to hour, day and month."""
+    return {
+        "date": F.to_date(_col(c)), "day_of_month": F.dayofmonth(_col(c)),
+        "hour_start": F.date_trunc("hour", _col(c)), "day_start": F.date_trunc("day", _col(c)),
+        "month_start": F.date_trunc("month", _col(c)),
+    }

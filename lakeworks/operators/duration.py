@@ -32,7 +32,7 @@ def with_features(trips: DataFrame) -> DataFrame:
     return df.withColumns({f"_x_{c}": F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in FEATURES})
 
 
-def fit_duration_model(train: DataFrame, max_iter: int = 20, max_depth: int = 5, seed: int = 11) -> PipelineModel:
+def fit_duration_model(train: DataFrame, max_iter: int = 10, max_depth: int = 5, seed: int = 11) -> PipelineModel:
     """Fit the feature assembler and boosted trees on labelled trips."""
     assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in FEATURES], outputCol="_features")
     gbt = GBTRegressor(featuresCol="_features", labelCol="actual_minutes", predictionCol="predicted_minutes",

@@ -76,6 +76,26 @@ def publish_with_signal(spark: SparkSession, df: DataFrame, table: str, location
     return ok
 
 
+NEWEST_PROPERTY = "lakeworks.newest"
+
+
+def _newest_loaded(spark: SparkSession, table: str, ts: str, partition_col: str):
+    """The newest ``ts`` in the table: from its table property, else from its newest date partition."""
+    prop = spark.sql(f"SHOW TBLPROPERTIES {table} ('{NEWEST_PROPERTY}')").collect()
+    if prop and prop[0].value and not prop[0].value.startswith("Table "):
+        return F.lit(prop[0].value).cast("timestamp_ntz")
+    days = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    if not days:
+        return None
+    newest = spark.table(table).where(F.col(partition_col) == F.lit(max(days)).cast("date")).agg(F.max(ts)).first()[0]
+    return None if newest is None else F.lit(newest)
+
+
+def _set_newest(spark: SparkSession, table: str, newest) -> None:
+    if newest is not None:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{NEWEST_PROPERTY}' = '{newest}')")
+
+
 def incremental_load(spark: SparkSession, batch: DataFrame, table: str, location: str, ts: str,
                      lookback: str = "3 days", full_refresh: bool = False,
                      partition_col: str = "pickup_date", max_touched: int = 100_000) -> bool:
@@ -85,43 +105,46 @@ def incremental_load(spark: SparkSession, batch: DataFrame, table: str, location
     is written. Otherwise only batch rows newer than the table's newest
     ``ts`` minus ``lookback`` that are not already in the table as an
     identical row are added, and only the dates those rows touch are
-    rewritten (dynamic partition overwrite). Returns whether the run was a
-    full load.
+    rewritten (dynamic partition overwrite). The newest loaded time is kept
+    as a table property, so a run reads only the partitions inside the
+    lookback. Returns whether the run was a full load.
     """
     dated = batch.withColumn(partition_col, F.to_date(ts))
-    full = full_refresh or not table_exists(spark, table)
-    if full:
+    if full_refresh or not table_exists(spark, table):
         dated.write.mode("overwrite").partitionBy(partition_col).option("path", location).saveAsTable(table)
+        _set_newest(spark, table, spark.table(table).agg(F.max(ts)).first()[0])
         return True
     target = spark.table(table)
     cols = batch.columns
     pcol = F.col(partition_col)
-    # The newest time lies in the newest date partition: only that one is read.
-    days = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     candidates, recent = dated, target
-    if days:
-        last_day = max(days)
-        newest = target.where(pcol == F.lit(last_day).cast("date")).agg(F.max(ts)).first()[0]
-        if newest is not None:
-            cutoff = F.lit(newest) - F.expr(f"INTERVAL {lookback}")
-            candidates = dated.where(F.col(ts) > cutoff)
-            recent = target.where((pcol >= F.to_date(cutoff)) & (F.col(ts) > cutoff))
+    newest = _newest_loaded(spark, table, ts, partition_col)
+    if newest is not None:
+        cutoff = newest - F.expr(f"INTERVAL {lookback}")
+        candidates = dated.where(F.col(ts) > cutoff)
+        recent = target.where((pcol >= F.to_date(cutoff)) & (F.col(ts) > cutoff))
     known = recent.select(*cols).distinct()
     fresh = candidates.join(known, _null_safe(cols, candidates, known), "left_anti").checkpoint(eager=True)
-    touched = fresh.select(partition_col).distinct()
-    if touched.limit(max_touched + 1).count() > max_touched:
+    touched = fresh.groupBy(partition_col).agg(F.max(ts).alias("_newest")).limit(max_touched + 1).collect()
+    if len(touched) > max_touched:
         raise ValueError(f"a batch touching more than {max_touched} dates needs a full refresh")
-    dates = [r[0] for r in touched.collect()]
-    if not dates:
+    if not touched:
         return False
+    dates = [r[0] for r in touched]
     existing = target.where(pcol.isin(dates))
     # Old and new rows of the touched dates are checkpointed so the write
-    # below no longer reads the partitions it replaces.
+    # below no longer reads the partitions it replaces, and a failed write
+    # can be redone from durable storage.
     combined = existing.select(*cols, partition_col).unionByName(fresh.select(*cols, partition_col)).checkpoint(eager=True)
     (combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(location))
     specs = " ".join(f"PARTITION ({partition_col}='{d.isoformat()}')" for d in dates)
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    batch_newest = max(r["_newest"] for r in touched)
+    current = spark.sql(f"SHOW TBLPROPERTIES {table} ('{NEWEST_PROPERTY}')").collect()
+    known_newest = current[0].value if current and not current[0].value.startswith("Table ") else None
+    if known_newest is None or str(batch_newest) > known_newest:
+        _set_newest(spark, table, batch_newest)
     spark.catalog.refreshTable(table)
     return False
 

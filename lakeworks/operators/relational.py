@@ -59,6 +59,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """A computed join side (e.g. a per-group aggregate) made ready for a size-checked broadcast.
+
+    The side is checkpointed once to the shared checkpoint folder, so its
+    row count is checked on the stored result instead of by recomputing the
+    aggregate, and the join reads the same stored rows. It is marked for
+    broadcast only when the count is within ``max_rows``; otherwise the join
+    stays a shuffle join, which AQE splits where a key is skewed.
+    """
+    stored = df.checkpoint(eager=True)
+    return bounded_broadcast(stored, max_rows)
+
+
 def enrich_with_lookup(df: DataFrame, dim: DataFrame, cond: Column, how: str = "inner",
                        max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join a lookup; it is broadcast when small enough, so the large side never shuffles."""
@@ -113,11 +126,12 @@ def group_minimum(df: DataFrame, keys: Sequence[str], col: str, name: str,
     """Attach each group's minimum of ``col`` to every row (null keys form their own group).
 
     The minimum is a partial-then-final aggregate, so a hot key costs no more
-    than any other; the per-group result is joined back by broadcast when the
-    number of groups is proven small, so the rows are never shuffled by key.
+    than any other; the per-group result is stored once and joined back by
+    broadcast when the number of groups is proven small, so the rows are never
+    shuffled by a key that may hold a third of them.
     """
     mins = df.groupBy(*keys).agg(F.min(col).alias(name))
-    joined = df.alias("t").join(bounded_broadcast(mins, max_groups).alias("m"),
+    joined = df.alias("t").join(small_side(mins, max_groups).alias("m"),
                                 null_safe_condition("t", "m", keys), "left")
     return joined.select(*[F.col(f"t.`{c}`") for c in df.columns], F.col(f"m.{name}"))
 
@@ -157,3 +171,64 @@ def sequential_id(df: DataFrame, order: Sequence[str], name: str = "id", start:
     numbered = local.join(F.broadcast(offsets), "_pid", "left")
     ident = (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + F.lit(start)).cast("long")
     return numbered.select(ident.alias(id_field.name), *[F.col(f"`{c}`") for c in df.columns])
+
+
+def filter_time_range(df: DataFrame, col: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Rows with ``start <= col < end`` (either bound optional): bare comparisons the scan can push down."""
+    c = F.col(col)
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (c >= F.lit(start).cast(df.schema[col].dataType))
+    if end is not None:
+        cond = cond & (c < F.lit(end).cast(df.schema[col].dataType))
+    return df.where(cond)
+
+
+def concat_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append same-schema batches by column name."""
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def sql_over_views(spark, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over frames registered as temporary views under the given names."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
+    """Cast the named columns; text that does not parse becomes null unless ``strict``.
+
+    Integer targets are reached through double, so a float-like code such as
+    ``'1.0'`` still reads as 1.
+    """
+    out = []
+    for c in df.columns:
+        if c not in types:
+            out.append(F.col(f"`{c}`"))
+            continue
+        target = types[c]
+        src = F.col(f"`{c}`")
+        if target in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
+            src = src.cast("double") if strict else src.try_cast("double")
+        out.append((src.cast(target) if strict else src.try_cast(target)).alias(c))
+    return df.select(*out)
+
+
+def apply_in_batches(df: DataFrame, fn, schema) -> DataFrame:
+    """Run a user function over each partition's rows as pandas batches (Arrow transfer)."""
+    return df.mapInPandas(fn, schema)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table", location: str | None = None) -> DataFrame:
+    """Store a model as a catalog table, a temporary view, or leave it inline (``kind='inline'``)."""
+    if kind == "table":
+        writer = df.write.mode("overwrite")
+        if location:
+            writer = writer.option("path", location)
+        writer.saveAsTable(name)
+        return df.sparkSession.table(name)
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    return df

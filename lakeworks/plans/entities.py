@@ -82,3 +82,21 @@ SELECT CAST(row_number() OVER (ORDER BY crawl_id, episode_id, pos NULLS FIRST) -
        crawl_id, episode_id, TRY_CAST(regexp_extract(url, '[^/]*$') AS BIGINT) AS character_id
 FROM x
 """
+
+
+def episode_table(spark: SparkSession, root: str) -> DataFrame:
+    """The episode table built from paged API responses (character list dropped)."""
+    prepare(spark)
+    return ops.episodes(read_table(spark, root, "api_pages"))
+
+
+def location_table(spark: SparkSession, root: str) -> DataFrame:
+    """The location table built from paged API responses (resident list dropped)."""
+    prepare(spark)
+    return ops.locations(read_table(spark, root, "api_pages"))
+
+
+def video_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Regional video category items, one row each, nested fields flattened to dotted column names."""
+    prepare(spark)
+    return ops.video_categories(read_table(spark, root, "api_pages"))

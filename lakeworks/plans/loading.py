@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from lakeworks.operators import trips as trip_ops
 from lakeworks.operators.cleaning import normalize_headers
+from lakeworks.operators.relational import small_side
 from lakeworks.schemas import YELLOW_TRIPS, ZONES
 from lakeworks.session import prepare, run_dir, run_tag
 from lakeworks.sources import files
@@ -60,18 +61,25 @@ def infer_csv_schema(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
 LAKE_KEYS = ["service", "year", "month"]
 
 
-def write_trip_lake(trips: DataFrame, lake: str, files_per_month: int = 2, codec: str = "snappy",
+def write_trip_lake(trips: DataFrame, lake: str, rows_per_file: int = 1_000_000, codec: str = "snappy",
                     max_rows_per_file: int | None = None) -> str:
-    """Trips laid out as ``service=/year=/month=`` folders with a few files per month.
-
-    Rows are hash-spread on (service, year, month, salt) so each month's rows
-    go to ``files_per_month`` writer tasks: a busy month never lands in one
-    task, and no month is split into hundreds of tiny files. Rewriting a month
-    replaces only that month (dynamic partition overwrite).
+    """Trips laid out as ``service=/year=/month=`` folders, files sized by each month's volume.
+
+    Rows per month are counted first (a small aggregate, one row per month);
+    each month is then spread over ``ceil(rows / rows_per_file)`` writer
+    tasks by a hash salt, so a busy month is written by many tasks and a quiet
+    one by one, never hundreds of tiny files and never one task for a huge
+    month. Rewriting a month replaces only that month (dynamic partition
+    overwrite).
     """
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in trips.columns if c not in LAKE_KEYS]), F.lit(files_per_month))
-    laid = trips.withColumn("_salt", salt).repartition(*[F.col(k) for k in LAKE_KEYS], F.col("_salt")).drop("_salt")
-    w = (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", codec))
+    months = trips.groupBy(*LAKE_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
+    spread = months.select(*LAKE_KEYS, F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file)).alias("_files"))
+    # One row per (service, year, month), size-checked before it is broadcast.
+    sized = trips.join(small_side(spread, 100_000), LAKE_KEYS)
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in trips.columns if c not in LAKE_KEYS]), F.col("_files"))
+    laid = sized.withColumn("_salt", salt).repartition(*[F.col(k) for k in LAKE_KEYS], F.col("_salt")).drop(
+        "_salt", "_files")
+    w = laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", codec)
     if max_rows_per_file:
         w = w.option("maxRecordsPerFile", max_rows_per_file)
     w.partitionBy(*LAKE_KEYS).parquet(lake)

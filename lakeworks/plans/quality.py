@@ -67,3 +67,9 @@ SELECT topic, MAX(timestamp) AS newest,
        CAST(trunc((epoch_us(TIMESTAMPTZ '2022-01-01 00:00:00+00') - epoch_us(MAX(timestamp))) / 1e6) AS BIGINT) <= 86400 AS fresh
 FROM broker_messages GROUP BY topic
 """
+
+
+def failing_trip_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every yellow trip that breaks a row rule, with the rules it breaks, for inspection."""
+    prepare(spark)
+    return q.failing_rows(read_table(spark, root, "yellow_trips"), q.TRIP_RULES)

@@ -426,3 +426,17 @@ def write_star_schema(spark: SparkSession, yellow_path: str, out_dir: str) -> di
 
 if __name__ == "__main__":
     main()
+
+
+def hourly_zone_revenue(spark: SparkSession, root: str, since: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Revenue and trips per pickup hour, zone and service from ``since`` on."""
+    trips_ = combined_trips(spark, root).where(F.col("pickup_datetime") >= F.lit(since).cast("timestamp_ntz"))
+    return trips_.groupBy(F.date_trunc("hour", "pickup_datetime").alias("hour"), F.col("PULocationID").alias("zone"),
+                          "service_type").agg(F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("trips"))
+
+
+HOURLY_ZONE_REVENUE_SQL = _TRIPS_CTE + """
+SELECT date_trunc('hour', pickup_datetime) AS hour, PULocationID AS zone, service_type,
+       SUM(total_amount) AS amount, COUNT(*) AS trips
+FROM trips WHERE pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00' GROUP BY 1, 2, 3
+"""

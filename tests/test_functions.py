@@ -74,3 +74,16 @@ def test_in_day_is_half_open(spark):
         F.col("c").cast("timestamp_ntz").alias("c"))
     got = [r[0] for r in df.select(time.in_day("c", "2021-06-15")).collect()]
     assert got == [True, True, False, None]
+
+
+def test_parse_literal_python_text(spark):
+    df = one_col(spark, ["{'id': 1, 'name': 'None of it', 'ok': True, 'x': None}", "not a dict", None])
+    got = df.select(text.parse_literal("c", "id int, name string, ok boolean, x string").alias("r")).collect()
+    assert tuple(got[0].r) == (1, "None of it", True, None)
+    assert got[2].r is None
+
+
+def test_parse_timestamp_lenient_and_strict(spark):
+    df = one_col(spark, ["2021-06-01 10:00:00", "June 1"])
+    got = [r[0] for r in df.select(time.parse_timestamp("c")).collect()]
+    assert got[0].hour == 10 and got[1] is None

@@ -242,3 +242,15 @@ def test_top_k_counts_only_k(spark):
     df = spark.range(100).select(F.col("id").alias("v"))
     got = relational.top_k(df, [F.desc("v")], 3).collect()
     assert [(r.v, r["rank"]) for r in got] == [(99, 1), (98, 2), (97, 3)]
+
+
+def test_filter_cast_and_materialize(spark):
+    df = spark.createDataFrame([("1.0", "2021-01-01 00:00:00"), ("x", "2021-02-01 00:00:00")], "c string, t string")
+    cast = relational.cast_columns(df, {"c": "int", "t": "timestamp_ntz"})
+    assert [r.c for r in cast.collect()] == [1, None]
+    window = relational.filter_time_range(cast, "t", "2021-01-15 00:00:00", None)
+    assert window.count() == 1
+    view = relational.materialize(window, "window_view", kind="view")
+    assert relational.sql_over_views(spark, "SELECT count(*) AS n FROM w", w=view).first().n == 1
+    both = relational.concat_batches([cast, cast])
+    assert both.count() == 4

@@ -71,6 +71,7 @@ CASES = [
     (loading.csv_typed_roundtrip, publish.YELLOW_ALL_SQL),
     (loading.trip_lake_by_month, loading.TRIP_LAKE_BY_MONTH_SQL),
     (loading.load_trips, loading.LOAD_TRIPS_SQL),
+    (trips.hourly_zone_revenue, trips.HOURLY_ZONE_REVENUE_SQL),
 ]
 
 
