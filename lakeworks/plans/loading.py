@@ -83,6 +83,8 @@ def write_trip_lake(trips: DataFrame, lake: str, rows_per_file: int = 1_000_000,
     if max_rows_per_file:
         w = w.option("maxRecordsPerFile", max_rows_per_file)
     w.partitionBy(*LAKE_KEYS).parquet(lake)
+    # Months were replaced in place: drop any file listing this session cached for the lake.
+    trips.sparkSession.catalog.refreshByPath(lake)
     return lake
 
 
