@@ -58,6 +58,7 @@ CASES = [
     (streams.tumbling_vendor_counts, streams.TUMBLING_VENDOR_COUNTS_SQL),
     (streams.branch_rides_by_amount, streams.BRANCH_RIDES_BY_AMOUNT_SQL),
     (streams.distinct_stream_vendors, streams.DISTINCT_STREAM_VENDORS_SQL),
+    (streams.dead_letter_rides, streams.DEAD_LETTER_RIDES_SQL),
     (streams.object_event_paths, streams.OBJECT_EVENT_PATHS_SQL),
     (streams.avro_ride_roundtrip, streams.AVRO_RIDE_ROUNDTRIP_SQL),
     (changes.replay_changes, changes.REPLAY_CHANGES_SQL),
