@@ -9,6 +9,7 @@ of earlier pages. Nothing is processed page by page on the driver.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
 
 from lakeworks.functions.text import discount_label
 from lakeworks.operators.relational import top_k
@@ -32,10 +33,12 @@ def extract_products(pages: DataFrame) -> DataFrame:
     and every later page give nothing. Missing product keys give nulls.
     """
     text = F.regexp_extract("html", NEXT_DATA_PATTERN, 1)
-    parsed = pages.select(
-        "crawl_id", "category", "page_no",
-        F.when(F.get_json_object(text, "$").isNotNull(), F.from_json(text, PRODUCT_PAGE_DATA)).alias("data"),
-    ).where(F.col("data").isNotNull())
+    # One parse per page: text that is not JSON lands in the corrupt-record
+    # field, a page without the script gives an empty string and a null struct.
+    schema = T.StructType(PRODUCT_PAGE_DATA.fields + [T.StructField("_corrupt", T.StringType())])
+    data = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    parsed = pages.select("crawl_id", "category", "page_no", data.alias("data")).where(
+        F.col("data").isNotNull() & F.col("data._corrupt").isNull())
     listed = parsed.select(
         "crawl_id", "category", "page_no",
         F.col("data.props.initialState.search.products").alias("products"),

@@ -187,3 +187,23 @@ def test_dead_letters_keep_bytes(spark, sf_small):
     assert joined.where(F.col("d.value") != F.col("m.value")).count() == 0
     reasons = {r.reason for r in dead.select("reason").distinct().collect()}
     assert reasons <= {"field_count", "bad_field", "not_json"}
+
+
+def _json_ride(spark, folder, offset, at):
+    # A made-up JSON ride message stamped with broker time ``at``.
+    data = [("rides_json", 0, offset, bytearray(b"1"), bytearray(b'{"vendorId":1,"total_amount":5.0}'), at)]
+    spark.createDataFrame(data, BROKER_MESSAGES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_tumbling_counts_drop_messages_for_closed_windows(spark, scratch_dir):
+    src, out = f"{scratch_dir}/broker", f"{scratch_dir}/out"
+    t0 = dt.datetime(2021, 1, 1, 12, 0, 30, tzinfo=dt.timezone.utc)
+    _json_ride(spark, src, 0, t0)
+    _json_ride(spark, src, 1, t0 + dt.timedelta(hours=3))
+    source = jobs.MessageSource(path=src)
+    jobs.tumbling_vendor_counts(spark, source, out)
+    _json_ride(spark, src, 2, t0 + dt.timedelta(seconds=5))  # two hours behind the newest time: window closed
+    _json_ride(spark, src, 3, t0 + dt.timedelta(hours=3, seconds=10))  # still open
+    got = {(r.window_start.hour, r.window_start.minute): r.trips
+           for r in jobs.tumbling_vendor_counts(spark, source, out).collect()}
+    assert got == {(12, 0): 1, (15, 0): 2}
