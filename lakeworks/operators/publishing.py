@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeworks.operators.quality import Audit, run_audits
+from lakeworks.operators.relational import rebalance_for_write
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -111,31 +112,34 @@ def incremental_load(spark: SparkSession, batch: DataFrame, table: str, location
     """
     dated = batch.withColumn(partition_col, F.to_date(ts))
     if full_refresh or not table_exists(spark, table):
-        dated.write.mode("overwrite").partitionBy(partition_col).option("path", location).saveAsTable(table)
+        (rebalance_for_write(dated, [partition_col]).write.mode("overwrite")
+         .partitionBy(partition_col).option("path", location).saveAsTable(table))
         _set_newest(spark, table, spark.table(table).agg(F.max(ts)).first()[0])
         return True
     target = spark.table(table)
     cols = batch.columns
     pcol = F.col(partition_col)
-    candidates, recent = dated, target
+    candidates = dated
     newest = _newest_loaded(spark, table, ts, partition_col)
     if newest is not None:
-        cutoff = newest - F.expr(f"INTERVAL {lookback}")
-        candidates = dated.where(F.col(ts) > cutoff)
-        recent = target.where((pcol >= F.to_date(cutoff)) & (F.col(ts) > cutoff))
-    known = recent.select(*cols).distinct()
-    fresh = candidates.join(known, _null_safe(cols, candidates, known), "left_anti").checkpoint(eager=True)
-    touched = fresh.groupBy(partition_col).agg(F.max(ts).alias("_newest")).limit(max_touched + 1).collect()
+        candidates = dated.where(F.col(ts) > newest - F.expr(f"INTERVAL {lookback}"))
+    # Dates the batch can touch, with their newest time (one small job).
+    touched = candidates.groupBy(partition_col).agg(F.max(ts).alias("_newest")).limit(max_touched + 1).collect()
     if len(touched) > max_touched:
         raise ValueError(f"a batch touching more than {max_touched} dates needs a full refresh")
     if not touched:
         return False
     dates = [r[0] for r in touched]
-    existing = target.where(pcol.isin(dates))
-    # Old and new rows of the touched dates are checkpointed so the write
-    # below no longer reads the partitions it replaces, and a failed write
-    # can be redone from durable storage.
-    combined = existing.select(*cols, partition_col).unionByName(fresh.select(*cols, partition_col)).checkpoint(eager=True)
+    # An identical row has the same date, so rows already loaded are looked
+    # up only in the touched date partitions (static partition pruning).
+    existing = target.where(pcol.isin(dates)).select(*cols, partition_col)
+    fresh = candidates.select(*cols, partition_col).join(
+        existing.distinct(), _null_safe([*cols, partition_col], candidates, existing), "left_anti")
+    # Old and new rows of the touched dates are checkpointed once to the
+    # shared checkpoint folder: the final write then no longer reads the
+    # partitions it replaces, and a failed write can be redone from there.
+    staged = existing.unionByName(fresh).checkpoint(eager=True)
+    combined = rebalance_for_write(staged, [partition_col])
     (combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(location))
     specs = " ".join(f"PARTITION ({partition_col}='{d.isoformat()}')" for d in dates)

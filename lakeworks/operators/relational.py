@@ -232,3 +232,15 @@ def materialize(df: DataFrame, name: str, kind: str = "table", location: str | N
         df.createOrReplaceTempView(name)
         return df.sparkSession.table(name)
     return df
+
+
+def rebalance_for_write(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare rows for a write partitioned by ``keys``.
+
+    The ``rebalance`` hint clusters each output folder's rows together and
+    lets adaptive execution split a folder whose rows exceed the advisory
+    partition size over several tasks and merge small ones, so a busy folder
+    never lands in a single task and quiet folders do not become hundreds of
+    tiny files. No counting pass is needed.
+    """
+    return df.hint("rebalance", *keys)

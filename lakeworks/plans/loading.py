@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from lakeworks.operators import trips as trip_ops
 from lakeworks.operators.cleaning import normalize_headers
+from lakeworks.operators.relational import rebalance_for_write
 from lakeworks.schemas import YELLOW_TRIPS, ZONES
 from lakeworks.session import prepare, run_dir, run_tag
 from lakeworks.sources import files
@@ -60,29 +61,15 @@ def infer_csv_schema(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
 LAKE_KEYS = ["service", "year", "month"]
 
 
-def write_trip_lake(trips: DataFrame, lake: str, rows_per_file: int = 1_000_000, codec: str = "snappy",
-                    max_rows_per_file: int | None = None, max_months: int = 100_000) -> str:
+def write_trip_lake(trips: DataFrame, lake: str, codec: str = "snappy", max_rows_per_file: int | None = None) -> str:
     """Trips laid out as ``service=/year=/month=`` folders, files sized by each month's volume.
 
-    Rows per month are counted first (a small aggregate, one row per month);
-    each month is then spread over ``ceil(rows / rows_per_file)`` writer
-    tasks by a hash salt, so a busy month is written by many tasks and a quiet
-    one by one, never hundreds of tiny files and never one task for a huge
-    month. Rewriting a month replaces only that month (dynamic partition
+    Rows are rebalanced on the folder keys before the write, so a busy month
+    is written by several tasks and quiet months do not turn into many tiny
+    files. Rewriting a month replaces only that month (dynamic partition
     overwrite).
     """
-    # One row per (service, year, month): a calendar-sized table, read to the
-    # driver with a guard on its size and applied as a literal lookup.
-    months = trips.groupBy(*LAKE_KEYS).agg(F.count(F.lit(1)).alias("_rows")).limit(max_months + 1).collect()
-    if len(months) > max_months:
-        raise ValueError(f"more than {max_months} (service, year, month) folders in one write")
-    files_for = {f"{r[0]}|{r[1]}|{r[2]}": max(1, -(-r["_rows"] // rows_per_file)) for r in months}
-    lookup = F.create_map(*[x for k, v in files_for.items() for x in (F.lit(k), F.lit(v))]) if files_for \
-        else F.create_map(F.lit(""), F.lit(1))
-    month_key = F.concat_ws("|", *[F.col(k).cast("string") for k in LAKE_KEYS])
-    buckets = F.coalesce(F.try_element_at(lookup, month_key), F.lit(1))
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in trips.columns if c not in LAKE_KEYS]), buckets)
-    laid = trips.withColumn("_salt", salt).repartition(*[F.col(k) for k in LAKE_KEYS], F.col("_salt")).drop("_salt")
+    laid = rebalance_for_write(trips, LAKE_KEYS)
     w = laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", codec)
     if max_rows_per_file:
         w = w.option("maxRecordsPerFile", max_rows_per_file)

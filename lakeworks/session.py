@@ -79,3 +79,4 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def run_tag() -> str:
     """A short unique suffix for catalog names created by one run."""
     return uuid.uuid4().hex[:10]
+
