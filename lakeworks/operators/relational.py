@@ -244,3 +244,8 @@ def rebalance_for_write(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     tiny files. No counting pass is needed.
     """
     return df.hint("rebalance", *keys)
+
+
+def reduce_by_key(df: DataFrame, keys: Sequence[str], measures: Sequence[str], count: str = "count") -> DataFrame:
+    """Sum of each measure and the row count per key: an associative reduce, combined map-side."""
+    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias(count))

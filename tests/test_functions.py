@@ -87,3 +87,11 @@ def test_parse_timestamp_lenient_and_strict(spark):
     df = one_col(spark, ["2021-06-01 10:00:00", "June 1"])
     got = [r[0] for r in df.select(time.parse_timestamp("c")).collect()]
     assert got[0].hour == 10 and got[1] is None
+
+
+def test_date_parts(spark):
+    df = one_col(spark, ["2021-06-15 13:45:10"]).select(F.col("c").cast("timestamp_ntz").alias("c"))
+    parts = time.date_parts("c")
+    row = df.select(*[v.alias(k) for k, v in parts.items()]).first()
+    assert str(row.date) == "2021-06-15" and row.day_of_month == 15
+    assert row.hour_start.hour == 13 and row.hour_start.minute == 0 and row.month_start.day == 1

@@ -207,3 +207,16 @@ def test_tumbling_counts_drop_messages_for_closed_windows(spark, scratch_dir):
     got = {(r.window_start.hour, r.window_start.minute): r.trips
            for r in jobs.tumbling_vendor_counts(spark, source, out).collect()}
     assert got == {(12, 0): 1, (15, 0): 2}
+
+
+def test_memory_and_table_sinks(spark, scratch_dir):
+    src = f"{scratch_dir}/broker"
+    _write_messages(spark, src, [(0, b"1, 2020-01-01 00:07:00, 2020-01-01 00:20:00, 1, 1.0, 1, 5.0"),
+                                 (1, b"2, 2020-01-01 00:08:00, 2020-01-01 00:20:00, 1, 1.0, 1, 5.0")])
+    rides = jobs.decoded_rides(jobs.read_messages(spark, jobs.MessageSource(path=src), ["rides_csv"]))
+    q = jobs.sink_memory(jobs.running_count(rides, ["vendor_id"]), "ride_totals_case", f"{scratch_dir}/ck1")
+    jobs.run_until_drained(q)
+    assert {r.vendor_id: r.trips for r in spark.sql("SELECT * FROM ride_totals_case").collect()} == {1: 1, 2: 1}
+    q = jobs.sink_table(rides, "ride_table_case", f"{scratch_dir}/table", f"{scratch_dir}/ck2", available_now=True)
+    jobs.run_until_drained(q)
+    assert spark.table("ride_table_case").count() == 2

@@ -254,3 +254,9 @@ def test_filter_cast_and_materialize(spark):
     assert relational.sql_over_views(spark, "SELECT count(*) AS n FROM w", w=view).first().n == 1
     both = relational.concat_batches([cast, cast])
     assert both.count() == 4
+
+
+def test_reduce_by_key_matches_grouped_sums(spark):
+    df = spark.createDataFrame([(1, 2.0, 1.0), (1, 3.0, None), (2, 1.0, 1.0)], "k int, a double, b double")
+    got = {r.k: (r.a, r.b, r["count"]) for r in relational.reduce_by_key(df, ["k"], ["a", "b"]).collect()}
+    assert got == {1: (5.0, 1.0, 2), 2: (1.0, 1.0, 1)}

@@ -73,6 +73,7 @@ CASES = [
     (loading.trip_lake_by_month, loading.TRIP_LAKE_BY_MONTH_SQL),
     (loading.load_trips, loading.LOAD_TRIPS_SQL),
     (trips.hourly_zone_revenue, trips.HOURLY_ZONE_REVENUE_SQL),
+    (streams.price_bar_stream, streams.PRICE_BAR_STREAM_SQL),
 ]
 
 
