@@ -29,6 +29,15 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     return seconds_between(start, end) / 60
 
 
+def truncate(unit: str, c: Column | str) -> Column:
+    """A time without zone truncated to ``unit`` ('hour', 'day', 'month', ...), still without zone.
+
+    ``date_trunc`` returns a zoned timestamp; truncating in the session zone
+    and converting back in the same zone keeps the wall-clock value.
+    """
+    return F.date_trunc(unit, _col(c)).cast("timestamp_ntz")
+
+
 def micros_to_wallclock(c: Column | str) -> Column:
     """Microseconds since the epoch as a time without zone (the UTC wall clock)."""
     return F.timestamp_add("MICROSECOND", _col(c), _epoch())
@@ -86,6 +95,6 @@ def date_parts(c: Column | str) -> dict[str, Column]:
     """Calendar date, day of month and truncations to hour, day and month."""
     return {
         "date": F.to_date(_col(c)), "day_of_month": F.dayofmonth(_col(c)),
-        "hour_start": F.date_trunc("hour", _col(c)), "day_start": F.date_trunc("day", _col(c)),
-        "month_start": F.date_trunc("month", _col(c)),
+        "hour_start": truncate("hour", c), "day_start": truncate("day", c),
+        "month_start": truncate("month", c),
     }

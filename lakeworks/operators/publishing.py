@@ -88,8 +88,9 @@ def _newest_loaded(spark: SparkSession, table: str, ts: str, partition_col: str)
     days = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     if not days:
         return None
-    newest = spark.table(table).where(F.col(partition_col) == F.lit(max(days)).cast("date")).agg(F.max(ts)).first()[0]
-    return None if newest is None else F.lit(newest)
+    newest = spark.table(table).where(F.col(partition_col) == F.lit(max(days)).cast("date")).agg(
+        F.max(ts).cast("string")).first()[0]
+    return None if newest is None else F.lit(newest).cast("timestamp_ntz")
 
 
 def _set_newest(spark: SparkSession, table: str, newest) -> None:
@@ -114,7 +115,7 @@ def incremental_load(spark: SparkSession, batch: DataFrame, table: str, location
     if full_refresh or not table_exists(spark, table):
         (rebalance_for_write(dated, [partition_col]).write.mode("overwrite")
          .partitionBy(partition_col).option("path", location).saveAsTable(table))
-        _set_newest(spark, table, spark.table(table).agg(F.max(ts)).first()[0])
+        _set_newest(spark, table, spark.table(table).agg(F.max(ts).cast("string")).first()[0])
         return True
     target = spark.table(table)
     cols = batch.columns
@@ -124,7 +125,8 @@ def incremental_load(spark: SparkSession, batch: DataFrame, table: str, location
     if newest is not None:
         candidates = dated.where(F.col(ts) > newest - F.expr(f"INTERVAL {lookback}"))
     # Dates the batch can touch, with their newest time (one small job).
-    touched = candidates.groupBy(partition_col).agg(F.max(ts).alias("_newest")).limit(max_touched + 1).collect()
+    touched = candidates.groupBy(partition_col).agg(F.max(ts).cast("string").alias("_newest")) \
+        .limit(max_touched + 1).collect()
     if len(touched) > max_touched:
         raise ValueError(f"a batch touching more than {max_touched} dates needs a full refresh")
     if not touched:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lakeworks.functions.codes import PAYMENT_LABELS, RATECODE_LABELS, VENDOR_LABELS, base_code, label_of
-from lakeworks.functions.time import duration_hours, in_day
+from lakeworks.functions.time import duration_hours, in_day, truncate
 from lakeworks.operators.relational import bounded_broadcast, outer_join_metrics, rename_columns, union_common
 
 # The 18 columns green and yellow trips share, in green's order.
@@ -53,7 +53,7 @@ def monthly_revenue(trips: DataFrame) -> DataFrame:
     """Sums of every charge and means of passengers and distance per zone, month and service."""
     return trips.groupBy(
         F.col("PULocationID").alias("revenue_zone"),
-        F.date_trunc("month", "pickup_datetime").alias("revenue_month"),
+        truncate("month", "pickup_datetime").alias("revenue_month"),
         F.col("service_type"),
     ).agg(
         *[F.sum(src).alias(dst) for src, dst in REVENUE_MEASURES],
@@ -72,7 +72,7 @@ def hourly_zone_revenue(trips: DataFrame, ts: str = "pickup_datetime", since: st
     if since is not None:
         trips = trips.where(F.col(ts) >= F.lit(since).cast("timestamp_ntz"))
     return trips.groupBy(
-        F.date_trunc("hour", ts).alias("hour"), F.col(zone).alias("zone")
+        truncate("hour", ts).alias("hour"), F.col(zone).alias("zone")
     ).agg(F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("trips"))
 
 
@@ -212,7 +212,7 @@ def approx_distinct_routes_by_month(trips: DataFrame, rsd: float = 0.01) -> Data
     HyperLogLog++ sketches merge map-side, so the state per month is a few
     kilobytes however many trips it holds.
     """
-    return trips.groupBy(F.date_trunc("month", "pickup_datetime").alias("month")).agg(
+    return trips.groupBy(truncate("month", "pickup_datetime").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).cast("double").alias(
             "distinct_routes_estimate"),

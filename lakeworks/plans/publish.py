@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lakeworks.functions.time import truncate
 from lakeworks.operators import publishing as pub
 from lakeworks.operators.quality import Audit
 from lakeworks.session import prepare, run_dir, run_tag
@@ -63,11 +64,12 @@ def month_batches(trips: DataFrame, ts: str) -> list[tuple[str, DataFrame]]:
     Only the list of months (a few dozen rows) reaches the driver; each
     batch is a filter on the bare time column, pushed down to the scan.
     """
-    months = [r[0] for r in trips.select(F.date_trunc("month", ts).alias("m")).distinct().orderBy("m").collect()]
+    months = [r[0] for r in trips.select(truncate("month", ts).alias("m")).distinct().orderBy("m").collect()]
     out = []
     for m in months:
         nxt = (m.replace(year=m.year + 1, month=1) if m.month == 12 else m.replace(month=m.month + 1))
-        out.append((m.strftime("%Y-%m"), trips.where((F.col(ts) >= F.lit(m)) & (F.col(ts) < F.lit(nxt)))))
+        start, end = (F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for t in (m, nxt))
+        out.append((m.strftime("%Y-%m"), trips.where((F.col(ts) >= start) & (F.col(ts) < end))))
     return out
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeworks.functions.codes import PAYMENT_LABELS
+from lakeworks.functions.time import truncate
 from lakeworks.operators import trips as ops
 from lakeworks.operators.relational import group_minimum as attach_group_minimum
 from lakeworks.session import prepare
@@ -117,14 +118,19 @@ def hourly_service_revenue(spark: SparkSession, root: str, since: str = "2020-01
     return green, yellow
 
 
-def zone_revenue_comparison(spark: SparkSession, root: str, intermediate_dir: str | None = None) -> DataFrame:
+def zone_revenue_comparison(spark: SparkSession, root: str, intermediate_dir: str | None = None,
+                            keep_intermediates: bool = True) -> DataFrame:
     """Hourly revenue and trips of both services side by side per pickup zone, with zone names.
 
-    With ``intermediate_dir`` each service's hourly aggregate is stored there
-    as a reusable table and the comparison is built from the stored copies.
+    Each service's hourly aggregate is stored as a reusable table (under
+    ``intermediate_dir``, or a fresh folder of the shared storage) and the
+    comparison is built from the stored copies.
     """
     green, yellow = hourly_service_revenue(spark, root)
-    if intermediate_dir:
+    if keep_intermediates:
+        from lakeworks.session import run_dir
+
+        intermediate_dir = intermediate_dir or run_dir(spark, "hourly-revenue")
         green.write.mode("overwrite").parquet(f"{intermediate_dir}/green_hourly")
         yellow.write.mode("overwrite").parquet(f"{intermediate_dir}/yellow_hourly")
         green = spark.read.parquet(f"{intermediate_dir}/green_hourly")
@@ -431,7 +437,7 @@ if __name__ == "__main__":
 def hourly_zone_revenue(spark: SparkSession, root: str, since: str = "2020-01-01 00:00:00") -> DataFrame:
     """Revenue and trips per pickup hour, zone and service from ``since`` on."""
     trips_ = combined_trips(spark, root).where(F.col("pickup_datetime") >= F.lit(since).cast("timestamp_ntz"))
-    return trips_.groupBy(F.date_trunc("hour", "pickup_datetime").alias("hour"), F.col("PULocationID").alias("zone"),
+    return trips_.groupBy(truncate("hour", "pickup_datetime").alias("hour"), F.col("PULocationID").alias("zone"),
                           "service_type").agg(F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("trips"))
 
 

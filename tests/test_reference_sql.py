@@ -93,3 +93,13 @@ def test_replay_equals_latest_snapshot(spark, sf_small, duck_small):
         "WHERE snapshot_date = (SELECT MAX(snapshot_date) FROM transaction_snapshots)").fetchall()
     ok, info = same_rows(got, want)
     assert ok, info
+
+
+@pytest.mark.parametrize("job,column", [
+    (trips.monthly_revenue_report, "revenue_month"), (trips.zone_revenue_comparison, "hour"),
+    (trips.hourly_zone_revenue, "hour"), (trips.approx_distinct_routes_by_month, "month"),
+    (streams.ride_count_stream, "window_start"), (changes.snapshot_history, "timestamp"),
+])
+def test_wall_clock_columns_stay_without_zone(spark, sf_small, job, column):
+    """Trip and payment times are wall-clock values; truncating or windowing them keeps them zone-less."""
+    assert job(spark, sf_small).schema[column].dataType.simpleString() == "timestamp_ntz"
