@@ -78,7 +78,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_job_matches_reference_sql(spark, sf_small, duck_small, job, sql):
+def test_job_matches_its_sql(spark, sf_small, duck_small, job, sql):
     got = job(spark, sf_small).collect()
     want = duck_small.execute(sql).fetchall()
     ok, info = same_rows(got, want)
