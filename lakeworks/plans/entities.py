@@ -10,12 +10,20 @@ from lakeworks.sources.files import read_table
 from lakeworks.sources.jdbc import jdbc_append
 
 
-def normalize_entities(spark: SparkSession, root: str) -> DataFrame:
-    """The character table built from paged API responses."""
+def characters(spark: SparkSession, root: str) -> DataFrame:
+    """The character table built from paged API responses (not stored)."""
     prepare(spark)
     return ops.characters(read_table(spark, root, "api_pages"))
 
 
+def normalize_entities(spark: SparkSession, root: str) -> DataFrame:
+    """The entity job: character, episode, location and appearance tables written; the characters read back."""
+    from lakeworks.session import run_dir
+
+    paths = write_entities(spark, f"{root}/api_pages.parquet", run_dir(spark, "entities"))
+    return spark.read.parquet(paths["characters"])
+
+
 def episode_appearances(spark: SparkSession, root: str) -> DataFrame:
     """Which characters appear in which episode, with a gap-free surrogate id."""
     prepare(spark)

@@ -112,14 +112,24 @@ FROM trips WHERE year(pickup_datetime) * 100 + month(pickup_datetime) BETWEEN 20
 
 # --- trip loads ------------------------------------------------------------------
 
-def load_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Green and yellow trips with typed columns and zero-passenger trips dropped."""
+def loadable_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Green and yellow trips with typed columns and zero-passenger trips dropped (not stored)."""
     prepare(spark)
     green = normalize_headers(files.read_table(spark, root, "green_trips"))
     yellow = normalize_headers(files.read_table(spark, root, "yellow_trips"))
     return trip_ops.drop_zero_passengers(trip_ops.combine_services(green, yellow))
 
 
+def load_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The load job: trips into the lake and a warehouse table; returns the warehouse table's rows."""
+    prepare(spark)
+    work = run_dir(spark, "load-trips")
+    table = fresh_table_name("trips_warehouse")
+    run_trip_load(spark, files.read_table(spark, root, "green_trips"), files.read_table(spark, root, "yellow_trips"),
+                  f"{work}/lake", table)
+    return spark.table(table).select(*trip_ops.TRIP_COLUMNS, "service_type")
+
+
 LOAD_TRIPS_SQL = """
 SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
        store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance,
@@ -150,7 +160,7 @@ def run_trip_load(spark: SparkSession, green: DataFrame, yellow: DataFrame, lake
     kept = trip_ops.drop_zero_passengers(trips)
     write_trip_lake(lake_rows(kept), lake, codec="gzip", max_rows_per_file=50_000)
     stored = files.read_partitioned(spark, lake).withColumnRenamed("service", "service_type").drop("year", "month")
-    warehouse_append(stored, table, warehouse_format, warehouse_options)
+    warehouse_append(stored.select(*trip_ops.TRIP_COLUMNS, "service_type"), table, warehouse_format, warehouse_options)
     return counts
 
 

@@ -9,9 +9,16 @@ from lakeworks.session import prepare
 from lakeworks.sources.files import read_table
 
 
-def check_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Not-null, accepted-values, predicate and not-empty tests on yellow trips."""
+def check_rows(spark: SparkSession, root: str, failing_out: str | None = None) -> DataFrame:
+    """Not-null, accepted-values, predicate and not-empty tests on yellow trips.
+
+    The rows breaking a rule are first stored for inspection (under
+    ``failing_out`` or a fresh folder of the shared storage).
+    """
+    from lakeworks.session import run_dir
+
     prepare(spark)
+    store_failing_rows(spark, root, failing_out or f"{run_dir(spark, 'failing-trips')}/rows")
     return q.check_rows(read_table(spark, root, "yellow_trips"), q.TRIP_RULES)
 
 

@@ -16,8 +16,11 @@ def products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retail_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The product table extracted from crawled shop pages."""
-    return products(spark, root)
+    """The retail job: products extracted once, eight reports written as CSV, the stored product table returned."""
+    from lakeworks.session import run_dir
+
+    paths = publish_retail_reports(spark, f"{root}/product_pages.parquet", run_dir(spark, "retail-reports"))
+    return spark.read.parquet(paths["products"])
 
 
 def publish_retail_reports(spark: SparkSession, pages_path: str, out_dir: str) -> dict[str, str]:

@@ -55,11 +55,19 @@ WITH trips AS (
 
 # --- monthly revenue ---------------------------------------------------------
 
-def monthly_revenue_report(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly revenue per pickup zone, month and service over green and yellow trips."""
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per pickup zone, month and service over green and yellow trips (not stored)."""
     return ops.monthly_revenue(combined_trips(spark, root))
 
 
+def monthly_revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly revenue report, written as Parquet to a fresh report folder and read back from it."""
+    from lakeworks.session import run_dir
+
+    return write_revenue_report(spark, f"{root}/green_trips.parquet", f"{root}/yellow_trips.parquet",
+                                f"{run_dir(spark, 'monthly-revenue')}/report")
+
+
 MONTHLY_REVENUE_SQL = _TRIPS_CTE + """
 SELECT PULocationID AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
        SUM(fare_amount) AS revenue_monthly_fare, SUM(extra) AS revenue_monthly_extra,
@@ -86,6 +94,7 @@ def write_revenue_report(spark: SparkSession, green: str, yellow: str, output: s
     prepare(spark)
     trips = ops.combine_services(spark.read.parquet(green), spark.read.parquet(yellow))
     write_parquet(ops.monthly_revenue(trips), output, mode="overwrite")
+    spark.catalog.refreshByPath(output)
     report = spark.read.parquet(output)
     if warehouse_table:
         warehouse_append(report, warehouse_table, warehouse_format, warehouse_options)
@@ -382,12 +391,25 @@ SELECT payment_type, ROUND(AVG(fare_amount + tip_amount), 2) AS mean_fare_tip FR
 """
 
 
-def trip_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Payment, rate-code and vendor dimension rows derived from yellow trips."""
+def trip_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Payment, rate-code and vendor dimension rows derived from yellow trips (not stored)."""
     prepare(spark)
     return ops.dimension_rows(_yellow(spark, root))
 
 
+def trip_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The star schema job: the fact table and one table per dimension written, the dimension rows read back."""
+    from functools import reduce
+
+    from lakeworks.session import run_dir
+
+    prepare(spark)
+    paths = write_star_schema(spark, f"{root}/yellow_trips.parquet", run_dir(spark, "star-schema"))
+    dims = [spark.read.parquet(paths[name]).select(F.lit(name).alias("dimension"), "code", "label")
+            for name, _, _ in ops.DIMENSIONS]
+    return reduce(lambda a, b: a.unionByName(b), dims)
+
+
 TRIP_STAR_SCHEMA_SQL = """
 WITH codes AS (
   SELECT DISTINCT 'payment' AS dimension, CAST(COALESCE(payment_type, 0) AS INTEGER) AS code FROM yellow_trips
