@@ -126,7 +126,7 @@ def load_trips(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "load-trips")
     table = fresh_table_name("trips_warehouse")
     run_trip_load(spark, files.read_table(spark, root, "green_trips"), files.read_table(spark, root, "yellow_trips"),
-                  f"{work}/lake", table)
+                  f"{work}/lake", table, warehouse_options={"path": f"{work}/warehouse"})
     return spark.table(table).select(*trip_ops.TRIP_COLUMNS, "service_type")
 
 
