@@ -267,3 +267,22 @@ def dimension_rows(trips: DataFrame) -> DataFrame:
     for dim, _, mapping in DIMENSIONS:
         label = F.when(F.col("dimension") == dim, label_of("code", mapping)).otherwise(label)
     return pairs.select("dimension", "code", label.alias("label"))
+
+
+def zone_activity(trips: DataFrame, zones: DataFrame, ts: str = "pickup_datetime",
+                  zone: str = "PULocationID") -> DataFrame:
+    """Trips per pickup zone with the zone's busiest hour of day (ties to the earlier hour) and names.
+
+    Counts per (zone, hour) and then per zone are partial aggregates; only
+    one row per zone meets the size-checked zone lookup.
+    """
+    hourly = trips.where(F.col(zone).isNotNull()).groupBy(
+        F.col(zone).alias("zone_id"), F.hour(ts).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    per_zone = hourly.groupBy("zone_id").agg(
+        F.sum("n").alias("trips"),
+        F.max_by("hour", F.struct(F.col("n"), -F.coalesce(F.col("hour"), F.lit(99)))).alias("busiest_hour"))
+    lookup = zones.select(F.col("LocationID").try_cast("bigint").alias("lid"), F.col("Zone").alias("zone_name"),
+                          F.col("Borough").alias("borough"))
+    joined = per_zone.join(bounded_broadcast(lookup), per_zone["zone_id"] == lookup["lid"], "left")
+    return joined.select(F.col("zone_id").cast("bigint").alias("zone_id"), "zone_name", "borough", "trips",
+                         F.col("busiest_hour").cast("int").alias("busiest_hour"))

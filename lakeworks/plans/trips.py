@@ -468,3 +468,23 @@ SELECT date_trunc('hour', pickup_datetime) AS hour, PULocationID AS zone, servic
        SUM(total_amount) AS amount, COUNT(*) AS trips
 FROM trips WHERE pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00' GROUP BY 1, 2, 3
 """
+
+
+def hire_zone_activity(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire dispatches per pickup zone with the zone's busiest hour of day and its names."""
+    prepare(spark)
+    return ops.zone_activity(_hire(spark, root), read_table(spark, root, "zones"))
+
+
+HIRE_ZONE_ACTIVITY_SQL = """
+WITH h AS (
+  SELECT PULocationID AS zone_id, hour(pickup_datetime) AS hour, COUNT(*) AS n
+  FROM hire_trips WHERE PULocationID IS NOT NULL GROUP BY 1, 2),
+z AS (
+  SELECT zone_id, SUM(n) AS trips,
+         arg_max_null(hour, (n, -COALESCE(hour, 99))) AS busiest_hour
+  FROM h GROUP BY 1)
+SELECT CAST(z.zone_id AS BIGINT) AS zone_id, l.Zone AS zone_name, l.Borough AS borough, CAST(trips AS BIGINT) AS trips,
+       CAST(busiest_hour AS INTEGER) AS busiest_hour
+FROM z LEFT JOIN zones l ON z.zone_id = TRY_CAST(l.LocationID AS BIGINT)
+"""

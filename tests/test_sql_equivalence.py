@@ -74,6 +74,7 @@ CASES = [
     (loading.load_trips, loading.LOAD_TRIPS_SQL),
     (trips.hourly_zone_revenue, trips.HOURLY_ZONE_REVENUE_SQL),
     (streams.price_bar_stream, streams.PRICE_BAR_STREAM_SQL),
+    (trips.hire_zone_activity, trips.HIRE_ZONE_ACTIVITY_SQL),
 ]
 
 
