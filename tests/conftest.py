@@ -49,6 +49,17 @@ def duck_small(sf_small):
     return duck(sf_small)
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck(odd_dir)
+
+
 def duck(folder: str):
     import duckdb
 

@@ -86,6 +86,14 @@ def test_job_matches_its_sql(spark, sf_small, duck_small, job, sql):
     assert ok, info
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+    got = job(spark, odd_dir).collect()
+    want = duck_odd.execute(sql).fetchall()
+    ok, info = same_rows(got, want)
+    assert ok, info
+
+
 def test_replay_equals_latest_snapshot(spark, sf_small, duck_small):
     """Replaying every captured change rebuilds the latest daily extract."""
     got = changes.replay_changes(spark, sf_small).collect()
