@@ -66,17 +66,21 @@ def unusual_volume(bars: DataFrame, n: int = 20, z: float = 3.0) -> DataFrame:
 
 
 def volume_return_correlation(bars: DataFrame) -> DataFrame:
-    """Pearson correlation of volume and daily return per symbol; null below two pairs or with no spread."""
-    pairs = bars.select("symbol", F.col("Volume").cast("double").alias("v"), daily_return().alias("r")).where(
-        F.col("v").isNotNull() & F.col("r").isNotNull())
-    agg = pairs.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("pairs"), F.covar_samp("v", "r").alias("cov"),
-        F.stddev_samp("v").alias("sv"), F.stddev_samp("r").alias("sr"))
+    """Pearson correlation of volume and daily return per symbol; null below two pairs or with no spread.
+
+    One aggregate over the bars: rows without both values are masked to
+    null inside the aggregates, so every symbol appears (with 0 pairs when it
+    has none) without a second pass or a join.
+    """
+    with_ret = bars.select("symbol", F.col("Volume").cast("double").alias("v"), daily_return().alias("r"))
+    ok = F.col("v").isNotNull() & F.col("r").isNotNull()
+    v, ret = F.when(ok, F.col("v")), F.when(ok, F.col("r"))
+    agg = with_ret.groupBy("symbol").agg(
+        F.count_if(ok).alias("pairs"), F.covar_samp(v, ret).alias("cov"),
+        F.stddev_samp(v).alias("sv"), F.stddev_samp(ret).alias("sr"))
     corr = F.when((F.col("pairs") >= 2) & (F.col("sv") != 0) & (F.col("sr") != 0),
                   F.try_divide(F.col("cov"), F.col("sv") * F.col("sr")))
-    every = bars.select("symbol").distinct()
-    return every.join(agg, "symbol", "left").select(
-        "symbol", F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"), corr.alias("correlation"))
+    return agg.select("symbol", F.col("pairs").cast("long").alias("pairs"), corr.alias("correlation"))
 
 
 def resample_rows(df: DataFrame, n: int, seed: int, order: list[str], draw: str = "draw") -> DataFrame:

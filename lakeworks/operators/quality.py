@@ -81,17 +81,16 @@ def check_relationship(child: DataFrame, columns: Sequence[str], parent_keys: Da
                        max_parents: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Non-null references with no parent: column_name, the value, and the rows holding it.
 
-    References are counted per value first, so only distinct values meet the
-    parent table, which is broadcast when proven small.
+    The reference columns are unpivoted in one scan and counted per
+    (column, value), so only distinct values meet the parent table, which is
+    broadcast when proven small.
     """
     parents = bounded_broadcast(parent_keys.select(F.col(key).alias("_pk")).distinct(), max_parents)
-    out = None
-    for c in columns:
-        counts = child.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("trips"))
-        orphans = counts.join(parents, counts["value"] == parents["_pk"], "left_anti").select(
-            F.lit(c).alias("column_name"), "value", "trips")
-        out = orphans if out is None else out.unionByName(orphans)
-    return out
+    refs = child.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns
+    ]))).where(F.col("value").isNotNull())
+    counts = refs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("trips"))
+    return counts.join(parents, counts["value"] == parents["_pk"], "left_anti")
 
 
 def check_freshness(df: DataFrame, ts: str, as_of: str, max_age_seconds: int, by: Sequence[str] = ()) -> DataFrame:

@@ -39,10 +39,12 @@ def extract_products(pages: DataFrame) -> DataFrame:
     data = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     parsed = pages.select("crawl_id", "category", "page_no", data.alias("data")).where(
         F.col("data").isNotNull() & F.col("data._corrupt").isNull())
+    # The parsed lists are stored once: the stop pages and the items both
+    # read them, so each page's HTML is searched and parsed a single time.
     listed = parsed.select(
         "crawl_id", "category", "page_no",
         F.col("data.props.initialState.search.products").alias("products"),
-    )
+    ).checkpoint(eager=True)
     stops = listed.where(F.coalesce(F.size("products"), F.lit(0)) <= 0).groupBy("crawl_id", "category").agg(
         F.min("page_no").alias("stop_page"))
     kept = listed.join(stops, ["crawl_id", "category"], "left").where(

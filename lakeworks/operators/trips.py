@@ -104,9 +104,10 @@ def popular_routes(trips: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest pickup zones, drop-off zones and pairs, ranked from 1.
 
     Trip rows are aggregated once into route counts (at most zones squared
-    rows); the three rankings are computed from that small table.
+    rows), stored once, and the three rankings are computed from that small
+    stored table, so the trips are scanned a single time.
     """
-    routes = route_counts(trips)
+    routes = route_counts(trips).checkpoint(eager=True)
     pu = routes.where(F.col("PULocationID").isNotNull()).groupBy("PULocationID").agg(F.sum("trips").alias("trips"))
     do = routes.where(F.col("DOLocationID").isNotNull()).groupBy("DOLocationID").agg(F.sum("trips").alias("trips"))
     pairs = routes.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
