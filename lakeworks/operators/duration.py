@@ -54,11 +54,19 @@ def load_or_fit(train: DataFrame, model_path: str | None) -> PipelineModel:
 
 
 def predict_durations(trips: DataFrame, split: str = "2021-07-01 00:00:00", low: float = 1.0, high: float = 180.0,
-                      model_path: str | None = None) -> DataFrame:
-    """Train on trips before ``split`` with a label in ``[low, high]``; predict every trip from ``split`` on."""
+                      model_path: str | None = None, train_since: str | None = None) -> DataFrame:
+    """Train on trips before ``split`` with a label in ``[low, high]``; predict every trip from ``split`` on.
+
+    ``train_since`` limits training to trips from that time on (a recent
+    window keeps training cost flat as history grows); by default every
+    earlier trip is used. Scoring always covers every trip from ``split``.
+    """
     feats = with_features(trips)
     cut = F.lit(split).cast("timestamp_ntz")
-    train = feats.where((F.col("tpep_pickup_datetime") < cut) & F.col("actual_minutes").between(low, high))
+    earlier = F.col("tpep_pickup_datetime") < cut
+    if train_since is not None:
+        earlier = earlier & (F.col("tpep_pickup_datetime") >= F.lit(train_since).cast("timestamp_ntz"))
+    train = feats.where(earlier & F.col("actual_minutes").between(low, high))
     scored = feats.where(F.col("tpep_pickup_datetime") >= cut)
     model = load_or_fit(train, model_path)
     return model.transform(scored).select(
