@@ -139,14 +139,20 @@ def group_minimum(df: DataFrame, keys: Sequence[str], col: str, name: str,
 def sequential_id(df: DataFrame, order: Sequence[str], name: str = "id", start: int = 0) -> DataFrame:
     """Gap-free ids ``start, start+1, ...`` in the total order given by ``order``.
 
-    The rows are range-partitioned and sorted, then checkpointed so that the
+    The rows are range-partitioned and sorted (equal keys broken by a unique
+    tiebreaker, so a hot key is split too), then checkpointed so that the
     counting pass and the numbering pass see the same partitions. Each
     partition numbers its rows locally; the per-partition counts (one row per
     partition) give the offsets. No step gathers the rows into one task.
     """
     id_field = T.StructField(name, T.LongType(), False)
     pid_field = T.StructField("_pid", T.IntegerType(), False)
-    sorted_df = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
+    # A unique tiebreaker as the last range key spreads rows with equal
+    # order keys (say, many copies of one row) over several range partitions
+    # instead of one; ties get distinct numbers in an arbitrary order anyway.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [*order, "_tie"]
+    sorted_df = keyed.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     sorted_df = sorted_df.checkpoint(eager=True)
     out_schema = T.StructType(sorted_df.schema.fields + [pid_field, T.StructField("_local", T.LongType(), False)])
 

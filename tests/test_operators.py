@@ -260,3 +260,11 @@ def test_reduce_by_key_matches_grouped_sums(spark):
     df = spark.createDataFrame([(1, 2.0, 1.0), (1, 3.0, None), (2, 1.0, 1.0)], "k int, a double, b double")
     got = {r.k: (r.a, r.b, r["count"]) for r in relational.reduce_by_key(df, ["k"], ["a", "b"]).collect()}
     assert got == {1: (5.0, 1.0, 2), 2: (1.0, 1.0, 1)}
+
+
+def test_sequential_id_splits_a_hot_key(spark):
+    rows = [(1, "same")] * 3000 + [(2, "other")] * 10  # a key holding almost every row
+    df = spark.createDataFrame(rows, "k int, v string").repartition(6)
+    got = relational.sequential_id(df, ["k"], "id").collect()
+    assert sorted(r.id for r in got) == list(range(len(rows)))
+    assert [r.k for r in sorted(got, key=lambda r: r.id)][-10:] == [2] * 10
