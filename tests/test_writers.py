@@ -121,3 +121,13 @@ def test_appended_history_equals_batch_history(spark, sf_small, scratch_dir):
     ok, info = same_rows(got.select(*want.columns).collect(), want.collect())
     assert ok, info
     assert isinstance(days[0], dt.date)
+
+
+def test_lake_months_hold_few_files(spark, sf_medium, scratch_dir):
+    """Rows are rebalanced on the folder keys before writing, so a month is not scattered over many files."""
+    trips_ = loading.lake_rows(trips.combined_trips(spark, sf_medium))
+    lake = loading.write_trip_lake(trips_, f"{scratch_dir}/lake")
+    per_month = [len([f for f in names if f.endswith(".parquet")]) for _, _, names in os.walk(lake)
+                 if any(f.endswith(".parquet") for f in names)]
+    assert per_month and max(per_month) <= 2
+    assert files.read_partitioned(spark, lake).count() == trips_.count()
