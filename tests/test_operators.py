@@ -268,3 +268,13 @@ def test_sequential_id_splits_a_hot_key(spark):
     got = relational.sequential_id(df, ["k"], "id").collect()
     assert sorted(r.id for r in got) == list(range(len(rows)))
     assert [r.k for r in sorted(got, key=lambda r: r.id)][-10:] == [2] * 10
+
+
+def test_zone_activity_ties_go_to_the_earlier_hour(spark):
+    at = [dt.datetime(2021, 6, 1, h, 5) for h in (9, 9, 17, 17, 3)]
+    hire = spark.createDataFrame([(1, at[0]), (1, at[1]), (1, at[2]), (1, at[3]), (999, at[4]), (None, at[4])],
+                                 "PULocationID bigint, pickup_datetime timestamp_ntz")
+    zones = spark.createDataFrame([("1", "Bronx", "Zone A ", "Boro Zone")],
+                                  "LocationID string, Borough string, Zone string, service_zone string")
+    got = {r.zone_id: (r.zone_name, r.trips, r.busiest_hour) for r in trips.zone_activity(hire, zones).collect()}
+    assert got == {1: ("Zone A ", 4, 9), 999: (None, 1, 3)}
