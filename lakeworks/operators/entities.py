@@ -31,8 +31,10 @@ def flatten_api_pages(pages: DataFrame, endpoint: str, result: T.StructType | No
     the typed record ``r``.
     """
     schema = paged_body(result or RESULT_SCHEMAS[endpoint])
+    # Parsed pages are stored once: the stop pages and the kept pages both
+    # read them, so each body is shuffled and parsed a single time.
     bodies = latest_fetches(pages.where(F.col("endpoint") == endpoint)).select(
-        "crawl_id", "page", F.from_json("body", schema).alias("b"))
+        "crawl_id", "page", F.from_json("body", schema).alias("b")).checkpoint(eager=True)
     stops = bodies.where(F.col("b.info").isNotNull() & F.col("b.info.next").isNull()).groupBy("crawl_id").agg(
         F.min("page").alias("stop_page"))
     kept = bodies.join(stops, "crawl_id", "left").where(
