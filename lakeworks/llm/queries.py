@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import language, mixing, quality, simhash, tokenizer, toxicity
-from lakeworks.llm.samples import in_fold
+from lakeworks.llm import ball_tree, language, language_model, mixing, projections, quality, simhash, tokenizer, toxicity, urls
+from lakeworks.llm.samples import in_fold, per_class
 
+#: Verdicts by host and start of path; a rule also covers the host's subdomains, and the longest that fits decides.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -27,6 +29,17 @@ def learnable_labels(spark: SparkSession, sf_dir: str, label: str) -> DataFrame:
             .select("doc_id", F.col(label).alias("label")))
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str, most: int = 4000) -> DataFrame:
+    """Whether to allow or block every crawled page by its URL.
+
+    The model learns from about ``most`` URLs of each verdict among those
+    that a rule decides, and judges the rest.
+    """
+    pages = table(spark, sf_dir, "pages")
+    model = urls.train(per_class(urls.ruled(pages, URL_RULES), "verdict", "page_id", most))
+    return urls.judge(pages, URL_RULES, model)
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     groups = simhash.near_duplicates(table(spark, sf_dir, "documents"))
@@ -74,3 +87,27 @@ def token_digests(spark: SparkSession, sf_dir: str, folder: str | None = None) -
     tokens = tokenizer.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS))
     documents = table(spark, sf_dir, "documents")
     return documents.select("doc_id", tokenizer.digest(tokens, F.col("text")).alias("coded")).select("doc_id", "coded.*")
+
+
+def usable_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings as doubles, without those that are null or hold a null or non-finite component."""
+    vectors = table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return vectors.where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
+
+
+def exact_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector, its components in steps of 1/256."""
+    steps = usable_vectors(spark, sf_dir).withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256).cast("double")))
+    return ball_tree.largest_products(steps, F.col("vec_id") % 50 == 0).withColumn("score", F.col("score").cast("long"))
+
+
+def near_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About the twenty largest inner products of every twentieth vector, zero vectors left out."""
+    vectors = usable_vectors(spark, sf_dir).where(F.exists("vector", lambda x: x != 0))
+    return projections.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document by word frequency and by the language model; a fifth is held out."""
+    scored = language_model.score(table(spark, sf_dir, "documents"), ~in_fold(F.col("doc_id"), 5, 1))
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
