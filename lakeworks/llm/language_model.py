@@ -29,6 +29,8 @@ END = np.uint64(CLASSES - 1)
 FEATURES = 4
 BITS = 13
 BATCH = 4096
+#: Bound of a weight, so that the odds of any context stay within single precision.
+MOST = 20
 PART_BYTES = 8 << 20
 SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -37,7 +39,8 @@ def tokens(text: str | None) -> np.ndarray:
     """The words of a text as hashes, then one end token; null counts as empty."""
     data = utf8(text)
     starts, ends = word_spans(data)
-    kind = (span_hashes(data, np.maximum(starts, ends - 2), ends) >> np.uint64(40)) % END
+    ending = data[ends - 1].astype(np.uint64) << np.uint64(8) | data[np.maximum(starts, ends - 2)]
+    kind = (ending * SALTS[0] >> np.uint64(40)) % END
     return np.append(span_hashes(data, starts, ends) & ~np.uint64(CLASSES - 1) | kind, END)
 
 
@@ -53,12 +56,24 @@ def contexts(words: np.ndarray) -> np.ndarray:
     return np.stack([last, second, pair(last, second), pair(third, fourth)], axis=1) * SALTS >> np.uint64(64 - BITS)
 
 
-def class_chances(weights: np.ndarray, bias: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Class probabilities, one row per row of ``found``."""
-    margins = weights[found].sum(axis=1) + bias
-    margins -= margins.max(axis=1, keepdims=True)
-    np.exp(margins, out=margins)
-    return margins / margins.sum(axis=1, keepdims=True)
+def class_odds(weights: np.ndarray, bias: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Logarithms of the classes' unscaled odds, one row per row of ``found``."""
+    odds = weights[found[:, 0]]
+    for feature in range(1, FEATURES):
+        odds += weights[found[:, feature]]
+    odds += bias
+    return odds
+
+
+def class_scores(weights: np.ndarray, bias: np.ndarray, words: np.ndarray) -> float:
+    """Log10 probability of the classes of one text's words, a small batch at a time."""
+    found, kinds, total = contexts(words).astype(np.int64), classes(words), 0.0
+    for at in range(0, len(words), BATCH // 4):
+        odds = class_odds(weights, bias, found[at : at + BATCH // 4])
+        own = odds[np.arange(len(odds)), kinds[at : at + BATCH // 4]]
+        np.exp(odds, out=odds)
+        total += float((own - np.log(odds.sum(axis=1))).sum())
+    return total / np.log(10)
 
 
 def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, words: list[np.ndarray], rate: float = 0.5) -> None:
@@ -67,13 +82,14 @@ def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, words: list[
     wanted = classes(np.concatenate(words))
     for at in range(0, len(wanted), BATCH):
         rows, labels = found[at : at + BATCH], wanted[at : at + BATCH]
-        miss = class_chances(weights, bias, rows)
+        miss = np.exp(class_odds(weights, bias, rows))
+        miss /= miss.sum(axis=1, keepdims=True)
         miss[np.arange(len(labels)), labels] -= 1
         order = np.argsort(rows, axis=None, kind="stable")
         hit, first = np.unique(rows.ravel()[order], return_index=True)
         slope = np.add.reduceat(miss[order // FEATURES], first, axis=0)
         seen[hit] += (slope * slope).mean(axis=1)
-        weights[hit] -= rate * slope / np.sqrt(seen[hit])[:, None]
+        weights[hit] = np.clip(weights[hit] - rate * slope / np.sqrt(seen[hit])[:, None], -MOST, MOST)
 
 
 def train(texts: DataFrame, bias: np.ndarray, workers: int = 8, rounds: int = 3) -> np.ndarray:
@@ -141,8 +157,8 @@ def score(documents: DataFrame, learn: Column, most: int = 8000) -> DataFrame:
     ticket = F.pmod(F.xxhash64(F.lit("model"), F.col("doc_id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     picked = rows.where(F.col("learned") & (ticket < most / max(1, learnable))).select("text")
     weights = train(picked, bias)
-    class_size = totals + 0.5 * (distinct + 1)
-    all_size = everything + 0.5 * (distinct.sum() + 1)
+    log_class_size = np.log10(totals + 0.5 * (distinct + 1))
+    log_all_size = np.log10(everything + 0.5 * (distinct.sum() + 1))
 
     def judge(part: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(counts["word"].to_numpy())
@@ -151,13 +167,10 @@ def score(documents: DataFrame, learn: Column, most: int = 8000) -> DataFrame:
         for text in part["text"]:
             words = tokens(text)
             seen = often[np.searchsorted(known, words.view(np.int64))]
-            kinds = classes(words)
-            share = np.log10((seen + 0.5) / class_size[kinds]).sum()
-            found = contexts(words).astype(np.int64)
-            for at in range(0, len(words), BATCH):
-                rows, labels = found[at : at + BATCH], kinds[at : at + BATCH]
-                share += np.log10(class_chances(weights, bias, rows)[np.arange(len(labels)), labels] + 1e-30).sum()
-            out.append((len(words), int((seen > 0).sum()), float(np.log10((seen + 0.5) / all_size).sum()), float(share)))
+            often_seen = np.log10(seen + 0.5)
+            in_class = float((often_seen - log_class_size[classes(words)]).sum())
+            out.append((len(words), int((seen > 0).sum()), float((often_seen - log_all_size).sum()),
+                        class_scores(weights, bias, words) + in_class))
         scored = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
         return pd.concat([part[["doc_id", "learned"]].reset_index(drop=True), scored.assign(train_tokens=everything)], axis=1)
 

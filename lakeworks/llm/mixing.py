@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from lakeworks.llm.text import WORD
 
 WEIGHTS = (5.0, 2.0, 1.0)
+#: Slots that a source's documents are dealt to by hash, and bounds on the shards made of them.
+SLOTS = 1024
 SHARDS = 4096
+SHARD_WORDS = 250_000
 
 
 def word_count(text: Column) -> Column:
@@ -70,44 +73,45 @@ def mix(documents: DataFrame, keep: Sequence[str] = ("doc_id",), weights: tuple[
     ``weights``. ``taken`` counts the words the mix takes from a document,
     repeats included, and is at most ``most`` (a whole number) times its
     size. Sizes and order depend on the rows alone, so reruns agree. The
-    machine that sets quotas sees one row per source and shard.
+    machine that sets quotas sees one row per source and slot.
     """
-    rows = documents.select(F.struct(*keep).alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"))
-    dealt = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("content"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    width = max(250_000, total // SHARDS)
-    parts = rows.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
-    parts.sort(key=lambda r: (r.source is None, r.source or ""))
-    sizes = np.array([r.source_size for r in parts], float)
-    wanted = targets(sizes, np.array([weights[i % len(weights)] for i in range(len(parts))]), total_share * total, most)
+    dealt = F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
+    rows = (documents.select(F.struct(*keep).alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"), dealt.alias("dealt"))
+            .withColumn("slot", F.pmod(F.xxhash64("dealt"), F.lit(SLOTS)).cast("int")))
+    slots = rows.groupBy("source", "slot").agg(F.sum("size").alias("words")).collect()
+    slots.sort(key=lambda r: (r.source is None, r.source or "", r.slot))
+    names = list(dict.fromkeys(r.source for r in slots))
+    place = np.array([names.index(r.source) for r in slots], np.int64)
+    words = np.array([r.words for r in slots], np.int64)
+    sizes = np.bincount(place, words, minlength=len(names))
+    total = float(sizes.sum())
+    goals = targets(sizes, np.array([weights[i % len(weights)] for i in range(len(names))]), total_share * total, most)
+    # Slots join to shards of about equal size, so that a large source is spread over many tasks.
+    parts = np.minimum(SLOTS, sizes // max(SHARD_WORDS, total / SHARDS) + 1).astype(np.int64)
+    shard = np.array([r.slot for r in slots], np.int64) * parts[place] // SLOTS
+    shards, of = np.unique(place * SLOTS + shard, return_inverse=True)
+    held = np.bincount(of, words, minlength=len(shards))
+    owner = shards // SLOTS
+    cut = np.maximum(1, -(-held // block)).astype(np.int64)
+    wanted = goals[owner] * held / np.maximum(1, sizes[owner])
+    quotas = np.minimum(apportion(wanted, round(float(wanted.sum()) / block)), int(most) * cut)
     plan = documents.sparkSession.createDataFrame(
-        [(r.source, r.source_size, float(t), int(r.source_size // width + 1)) for r, t in zip(parts, wanted)],
-        "name string, source_size long, target double, shards int")
-    # One row per source: as small as the list of weights a mix is described by.
-    placed = (rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
-              .withColumn("shard", F.pmod(F.xxhash64(dealt), F.col("shards")).cast("int")))
-    shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("target").alias("target"),
-                                                   F.first("source_size").alias("source_size")).collect()
-    shards.sort(key=lambda r: (r.source is None, r.source or "", r.shard))
-    goals = np.array([r.target * r.words / max(1, r.source_size) for r in shards])
-    cut = np.array([-(-r.words // block) for r in shards], np.int64)
-    quotas = np.minimum(apportion(goals, round(float(goals.sum()) / block)), int(most) * cut)
-    quota = documents.sparkSession.createDataFrame(
-        [(r.source, r.shard, int(max(1, n)), int(q)) for r, n, q in zip(shards, cut, quotas)],
-        "name string, part int, blocks long, quota long")
-    order = Window.partitionBy("source", "shard").orderBy("dealt", "doc_id", "content")
-    ends = placed.withColumn("dealt", dealt).withColumn("end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        [(names[i], r.slot, int(sizes[i]), float(goals[i]), int(shards[j]), int(cut[j]), int(quotas[j])) for r, i, j in zip(slots, place, of)],
+        "name string, part int, source_size long, target double, shard long, blocks long, quota long")
+    # At most SLOTS short rows per source.
+    placed = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")) & (F.col("slot") == F.col("part")))
+    order = Window.partitionBy("shard").orderBy("dealt", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    ends = placed.withColumn("end", F.sum("size").over(order))
     extra = F.expr("quota % blocks")
 
     def before(words: Column) -> Column:
         """Words taken from the first ``words`` words of a shard."""
         whole = F.floor(words / block)
-        start = F.pmod(F.xxhash64(F.lit(seed), F.col("source"), F.col("shard")), F.col("blocks"))
+        start = F.pmod(F.xxhash64(F.lit(seed), F.col("shard")), F.col("blocks"))
         chosen = F.floor((whole * extra + start) / F.col("blocks"))
         here = F.floor(((whole + 1) * extra + start) / F.col("blocks")) - chosen
         chosen = chosen - F.floor(start / F.col("blocks"))
         return F.floor(F.col("quota") / F.col("blocks")) * words + chosen * block + here * (words - whole * block)
 
-    return (ends.join(F.broadcast(quota), F.col("source").eqNullSafe(quota["name"]) & (F.col("shard") == F.col("part")))
-            .select("document", "size", "source_size", "target",
-                    (before(F.col("end")) - before(F.col("end") - F.col("size"))).cast("long").alias("taken")))
+    taken = (before(F.col("end")) - before(F.col("end") - F.col("size"))).cast("long")
+    return ends.select("document", "size", "source_size", "target", taken.alias("taken"))

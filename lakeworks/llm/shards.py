@@ -69,12 +69,14 @@ def search(vectors: DataFrame, chosen: Column, k: int, look: Callable[[np.ndarra
         held = vectors.select("*", deal("shard", shards)).where(F.col("shard").between(first, upto - 1))
         held = held.select("*", every("block", 0, blocks))
         asked = asked.select("vec_id", "vector", "width", "least", deal("block", blocks), every("shard", first, upto))
+        asked = asked.toDF(*asked.columns)  # columns of its own, apart from those of the shards
         return held.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInPandas(visit, "query_id long, vec_id long, score double")
 
     found = run(queries.withColumn("least", F.lit(float("-inf"))), 0, 1)
     if shards > 1:
-        reached = found.groupBy("query_id").agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
-        asked = queries.join(reached, F.col("query_id") == F.col("vec_id"), "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+        reached = (found.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") == k).drop("n"))
+        asked = queries.join(reached, "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
         found = found.union(run(asked, 1, shards))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
