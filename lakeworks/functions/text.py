@@ -37,7 +37,7 @@ def path_segment(c: Column | str, sep: str = "/", index: int = -1) -> Column:
     value = F.nullif(_col(c), F.lit(""))
     if index == -1:
         return F.substring_index(value, sep, -1)
-    return F.get(F.split(value, sep, -1), F.lit(index))
+    return F.try_element_at(F.split(value, sep, -1), F.lit(index if index < 0 else index + 1))
 
 
 def url_id(c: Column | str) -> Column:
@@ -70,11 +70,12 @@ _PY_LITERALS = (("None", "null"), ("True", "true"), ("False", "false"))
 def parse_literal(c: Column | str, schema) -> Column:
     """Parse a dict or list stored as Python text (``{'a': None, 'b': [1, 2]}``) into ``schema``.
 
-    ``None``, ``True`` and ``False`` outside single-quoted strings (an even
-    number of quotes follows them) become their JSON spellings; ``from_json``
-    accepts the single quotes as they are.
+    ``None``, ``True`` and ``False`` outside strings (only whole strings follow
+    them) become their JSON spellings; ``from_json`` accepts single quotes as
+    they are.
     """
+    rest = r"""(?=(?:[^'"]++|'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+$)"""
     out = _col(c)
     for py, js in _PY_LITERALS:
-        out = F.regexp_replace(out, rf"\b{py}\b(?=(?:[^']*'[^']*')*[^']*$)", js)
+        out = F.regexp_replace(out, rf"\b{py}\b{rest}", js)
     return F.from_json(out, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from lakeworks.functions.text import replace_text, title_case
-from lakeworks.operators.relational import BROADCAST_MAX_ROWS, null_safe_condition, small_side
+from lakeworks.operators.relational import null_safe_condition
 
 
 def _q(c: str) -> Column:
@@ -86,20 +86,19 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, compare: Sequence[str] | None = None, order: str | None = None,
-                   keep: str = "all", copies: str = "copies", max_groups: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   keep: str = "all", copies: str = "copies") -> DataFrame:
     """Rows that equal another row on ``compare`` (null equal to null), with their group size.
 
     ``keep="all"`` lists every copy; ``keep="surplus"`` drops the first copy of
-    each group in ``order``. The per-group counts are an aggregate, stored
-    once and joined back to the rows: broadcast when the number of repeated
-    groups is proven small, a skew-split shuffle join otherwise.
+    each group in ``order``. The per-group counts are an aggregate, joined back
+    to the rows in the way Spark finds best for their real size.
     """
     compare = list(compare or df.columns)
     agg = [F.count(F.lit(1)).alias(copies)]
     if keep == "surplus":
         agg.append(F.min(_q(order)).alias("_first"))
     groups = df.groupBy(*[_q(c) for c in compare]).agg(*agg).where(F.col(copies) >= 2)
-    joined = df.alias("r").join(small_side(groups, max_groups).alias("g"),
+    joined = df.alias("r").join(groups.alias("g"),
                                 null_safe_condition("r", "g", compare), "inner")
     if keep == "surplus":
         joined = joined.where(F.col(f"r.{order}") != F.col("g._first"))

@@ -14,6 +14,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, functions as F
 
 from lakeworks.functions.time import duration_minutes
+from lakeworks.sources.files import path_exists
 
 # Columns known when a trip starts or is billed; the drop-off time is never used.
 FEATURES = [
@@ -23,13 +24,13 @@ FEATURES = [
 
 
 def with_features(trips: DataFrame) -> DataFrame:
-    """Trips with the duration label (minutes) and feature columns; null features become -1."""
+    """Trips with the duration label (minutes) and feature columns; null and NaN features become -1."""
     ts = "tpep_pickup_datetime"
     df = trips.withColumns({
         "actual_minutes": duration_minutes(ts, "tpep_dropoff_datetime"),
         "pickup_hour": F.hour(ts), "pickup_weekday": F.weekday(ts),
     })
-    return df.withColumns({f"_x_{c}": F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in FEATURES})
+    return df.withColumns({f"_x_{c}": F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), F.lit(-1.0)) for c in FEATURES})
 
 
 def fit_duration_model(train: DataFrame, max_iter: int = 10, max_depth: int = 5, seed: int = 11) -> PipelineModel:
@@ -42,11 +43,8 @@ def fit_duration_model(train: DataFrame, max_iter: int = 10, max_depth: int = 5,
 
 def load_or_fit(train: DataFrame, model_path: str | None) -> PipelineModel:
     """Reuse a saved model when ``model_path`` holds one; otherwise fit and save it there."""
-    if model_path:
-        try:
-            return PipelineModel.load(model_path)
-        except Exception:
-            pass
+    if model_path and path_exists(train.sparkSession, model_path):
+        return PipelineModel.load(model_path)
     model = fit_duration_model(train)
     if model_path:
         model.write().overwrite().save(model_path)

@@ -100,7 +100,7 @@ def _set_newest(spark: SparkSession, table: str, newest) -> None:
 
 def incremental_load(spark: SparkSession, batch: DataFrame, table: str, location: str, ts: str,
                      lookback: str = "3 days", full_refresh: bool = False,
-                     partition_col: str = "pickup_date", max_touched: int = 100_000) -> bool:
+                     partition_col: str = "pickup_date") -> bool:
     """Load a batch into catalog table ``table`` stored at ``location``, partitioned by the date of ``ts``.
 
     When the table does not exist yet, or on a full refresh, the whole batch
@@ -125,24 +125,25 @@ def incremental_load(spark: SparkSession, batch: DataFrame, table: str, location
     if newest is not None:
         candidates = dated.where(F.col(ts) > newest - F.expr(f"INTERVAL {lookback}"))
     # Dates the batch can touch, with their newest time (one small job).
-    touched = candidates.groupBy(partition_col).agg(F.max(ts).cast("string").alias("_newest")) \
-        .limit(max_touched + 1).collect()
-    if len(touched) > max_touched:
-        raise ValueError(f"a batch touching more than {max_touched} dates needs a full refresh")
+    touched = candidates.groupBy(partition_col).agg(F.max(ts).cast("string").alias("_newest")).collect()
     if not touched:
         return False
     dates = [r[0] for r in touched]
-    # An identical row has the same date, so rows already loaded are looked
-    # up only in the touched date partitions (static partition pruning).
-    existing = target.where(pcol.isin(dates)).select(*cols, partition_col)
-    fresh = candidates.select(*cols, partition_col).join(
-        existing.distinct(), _null_safe([*cols, partition_col], candidates, existing), "left_anti")
-    # Old and new rows of the touched dates are checkpointed once to the
-    # shared checkpoint folder: the final write then no longer reads the
-    # partitions it replaces, and a failed write can be redone from there.
-    staged = existing.unionByName(fresh).checkpoint(eager=True)
-    combined = rebalance_for_write(staged, [partition_col])
-    (combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    held = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    known = [d for d in dates if str(d) in held]
+    rows = candidates.select(*cols, partition_col)
+    if known:
+        # An identical row has the same date, so rows already loaded are looked
+        # up only in the touched date partitions (static partition pruning).
+        existing = target.where(pcol.isin(known)).select(*cols, partition_col)
+        late = rows.where(pcol.isin(known))
+        fresh = late.join(existing.distinct(), _null_safe([*cols, partition_col], late, existing), "left_anti")
+        # Old and new rows of these dates are checkpointed once to the shared
+        # folder: the final write then no longer reads the partitions it
+        # replaces, and a failed write can be redone from there.
+        rows = existing.unionByName(fresh).checkpoint(eager=True).unionByName(rows.where(~pcol.isin(known)))
+    # Dates that are new to the table are written as they are.
+    (rebalance_for_write(rows, [partition_col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(location))
     specs = " ".join(f"PARTITION ({partition_col}='{d.isoformat()}')" for d in dates)
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")

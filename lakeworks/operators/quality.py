@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lakeworks.operators.relational import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -77,15 +76,13 @@ def check_unique(df: DataFrame, keys: Sequence[str], name: str = "occurrences")
     return present.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
 
 
-def check_relationship(child: DataFrame, columns: Sequence[str], parent_keys: DataFrame, key: str = "key",
-                       max_parents: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def check_relationship(child: DataFrame, columns: Sequence[str], parent_keys: DataFrame, key: str = "key") -> DataFrame:
     """Non-null references with no parent: column_name, the value, and the rows holding it.
 
     The reference columns are unpivoted in one scan and counted per
-    (column, value), so only distinct values meet the parent table, which is
-    broadcast when proven small.
+    (column, value), so only distinct values meet the parent table.
     """
-    parents = bounded_broadcast(parent_keys.select(F.col(key).alias("_pk")).distinct(), max_parents)
+    parents = parent_keys.select(F.col(key).alias("_pk")).distinct()
     refs = child.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns
     ]))).where(F.col("value").isNotNull())

@@ -8,10 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
-# Lookups at or below this many rows are broadcast to every task; larger ones
-# take the shuffle join (with AQE skew splitting).
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename in one projection, so that renames cannot chain (a->b, b->a swaps)."""
@@ -49,33 +45,9 @@ def union_common(frames: Sequence[tuple[DataFrame, object]], tag: str | None = N
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """A computed join side (e.g. a per-group aggregate) made ready for a size-checked broadcast.
-
-    The side is checkpointed once to the shared checkpoint folder, so its
-    row count is checked on the stored result instead of by recomputing the
-    aggregate, and the join reads the same stored rows. It is marked for
-    broadcast only when the count is within ``max_rows``; otherwise the join
-    stays a shuffle join, which AQE splits where a key is skewed.
-    """
-    stored = df.checkpoint(eager=True)
-    return bounded_broadcast(stored, max_rows)
-
-
-def enrich_with_lookup(df: DataFrame, dim: DataFrame, cond: Column, how: str = "inner",
-                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup; it is broadcast when small enough, so the large side never shuffles."""
-    return df.join(bounded_broadcast(dim, max_rows), cond, how)
+def enrich_with_lookup(df: DataFrame, dim: DataFrame, cond: Column, how: str = "inner") -> DataFrame:
+    """Join a lookup; Spark broadcasts it if its size allows, and splits hot keys otherwise."""
+    return df.join(dim, cond, how)
 
 
 def outer_join_metrics(a: DataFrame, b: DataFrame, keys: Sequence[str], prefixes: tuple[str, str]) -> DataFrame:
@@ -121,17 +93,15 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     return top.withColumn(rank, F.row_number().over(w).cast("int"))
 
 
-def group_minimum(df: DataFrame, keys: Sequence[str], col: str, name: str,
-                  max_groups: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def group_minimum(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
     """Attach each group's minimum of ``col`` to every row (null keys form their own group).
 
     The minimum is a partial-then-final aggregate, so a hot key costs no more
-    than any other; the per-group result is stored once and joined back by
-    broadcast when the number of groups is proven small, so the rows are never
-    shuffled by a key that may hold a third of them.
+    than any other. Spark joins the per-group result back by broadcast if its
+    real size is small, and by a shuffle that splits hot keys otherwise.
     """
     mins = df.groupBy(*keys).agg(F.min(col).alias(name))
-    joined = df.alias("t").join(small_side(mins, max_groups).alias("m"),
+    joined = df.alias("t").join(mins.alias("m"),
                                 null_safe_condition("t", "m", keys), "left")
     return joined.select(*[F.col(f"t.`{c}`") for c in df.columns], F.col(f"m.{name}"))
 
@@ -145,38 +115,20 @@ def sequential_id(df: DataFrame, order: Sequence[str], name: str = "id", start:
     partition numbers its rows locally; the per-partition counts (one row per
     partition) give the offsets. No step gathers the rows into one task.
     """
-    id_field = T.StructField(name, T.LongType(), False)
-    pid_field = T.StructField("_pid", T.IntegerType(), False)
     # A unique tiebreaker as the last range key spreads rows with equal
     # order keys (say, many copies of one row) over several range partitions
     # instead of one; ties get distinct numbers in an arbitrary order anyway.
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
     keys = [*order, "_tie"]
-    sorted_df = keyed.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
-    sorted_df = sorted_df.checkpoint(eager=True)
-    out_schema = T.StructType(sorted_df.schema.fields + [pid_field, T.StructField("_local", T.LongType(), False)])
-
-    def number(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        seen = 0
-        for pdf in batches:
-            n = len(pdf)
-            pdf = pdf.assign(_pid=pid, _local=pd.RangeIndex(seen, seen + n).to_numpy(dtype="int64"))
-            seen += n
-            yield pdf
-
-    local = sorted_df.mapInPandas(number, out_schema)
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    numbered = local.join(F.broadcast(offsets), "_pid", "left")
+    stored = keyed.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # The low 33 bits of Spark's increasing id are a row's position in its partition.
+    local = stored.withColumns({"_pid": F.spark_partition_id(),
+                                "_local": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))})
+    offsets = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_pid", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
+    numbered = local.join(F.broadcast(offsets), "_pid", "left")  # one row per partition
     ident = (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + F.lit(start)).cast("long")
-    return numbered.select(ident.alias(id_field.name), *[F.col(f"`{c}`") for c in df.columns])
+    return numbered.select(ident.alias(name), *[F.col(f"`{c}`") for c in df.columns])
 
 
 def filter_time_range(df: DataFrame, col: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -205,9 +157,10 @@ def sql_over_views(spark, sql: str, **frames: DataFrame) -> DataFrame:
 def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
     """Cast the named columns; text that does not parse becomes null unless ``strict``.
 
-    Integer targets are reached through double, so a float-like code such as
-    ``'1.0'`` still reads as 1.
+    A code with a decimal point or exponent, such as ``'1.0'``, still reads as
+    the integer 1; all others are read as integers of full precision.
     """
+    cast = (lambda c, t: c.cast(t)) if strict else (lambda c, t: c.try_cast(t))
     out = []
     for c in df.columns:
         if c not in types:
@@ -215,9 +168,10 @@ def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) ->
             continue
         target = types[c]
         src = F.col(f"`{c}`")
+        value = cast(src, target)
         if target in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
-            src = src.cast("double") if strict else src.try_cast("double")
-        out.append((src.cast(target) if strict else src.try_cast(target)).alias(c))
+            value = F.when(src.cast("string").rlike("[.eE]"), cast(cast(src, "double"), target)).otherwise(value)
+        out.append(value.alias(c))
     return df.select(*out)
 
 

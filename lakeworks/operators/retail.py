@@ -15,9 +15,10 @@ from lakeworks.functions.text import discount_label
 from lakeworks.operators.relational import top_k
 from lakeworks.schemas import PRODUCT_PAGE_DATA
 
-# The script element holding the page's data: attributes in any order,
-# content possibly spread over several lines.
-NEXT_DATA_PATTERN = r'(?s)<script[^>]*\bid\s*=\s*"__NEXT_DATA__"[^>]*>(.*?)</script>'
+# The script element holding the page's data: attributes in any order and
+# quoted either way or not at all, content possibly spread over several lines.
+NEXT_DATA_PATTERN = (r"""(?is)<script\b(?=[^>]*\sid\s*=\s*(?:"__NEXT_DATA__"|'__NEXT_DATA__'|__NEXT_DATA__[\s>]))"""
+                     r"[^>]*>(.*?)</script>")
 
 PRODUCT_COLUMNS = [
     "crawl_id", "category", "page_no", "position", "ProductName", "OriginalPrice", "ApplicablePrice",
@@ -30,7 +31,8 @@ def extract_products(pages: DataFrame) -> DataFrame:
 
     A page without a parsable data script is skipped; the first page whose
     product list is empty or null ends its (crawl_id, category) walk, and it
-    and every later page give nothing. Missing product keys give nulls.
+    and every later page give nothing. Missing product keys give nulls, and so
+    does a price or discount that is no number, by itself.
     """
     text = F.regexp_extract("html", NEXT_DATA_PATTERN, 1)
     # One parse per page: text that is not JSON lands in the corrupt-record
@@ -50,14 +52,15 @@ def extract_products(pages: DataFrame) -> DataFrame:
     kept = listed.join(stops, ["crawl_id", "category"], "left").where(
         F.col("stop_page").isNull() | (F.col("page_no") < F.col("stop_page")))
     items = kept.select("crawl_id", "category", "page_no", F.posexplode("products").alias("position", "p"))
+    number = lambda name, kind: F.col(name).try_cast(kind)
     return items.select(
         "crawl_id", "category", "page_no", F.col("position").cast("int").alias("position"),
         F.col("p.name").alias("ProductName"),
-        F.col("p.originalPrice").alias("OriginalPrice"),
-        F.col("p.applicablePrice").alias("ApplicablePrice"),
+        number("p.originalPrice", "decimal(12,2)").alias("OriginalPrice"),
+        number("p.applicablePrice", "decimal(12,2)").alias("ApplicablePrice"),
         F.col("p.type").alias("Type"),
-        F.col("p.discount.value").alias("PercentageDiscount"),
-        discount_label(F.col("p.discount.value")).alias("discount_label"),
+        number("p.discount.value", "double").alias("PercentageDiscount"),
+        discount_label(number("p.discount.value", "double")).alias("discount_label"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lakeworks.functions.codes import PAYMENT_LABELS, RATECODE_LABELS, VENDOR_LABELS, base_code, label_of
 from lakeworks.functions.time import duration_hours, in_day, truncate
-from lakeworks.operators.relational import bounded_broadcast, outer_join_metrics, rename_columns, union_common
+from lakeworks.operators.relational import outer_join_metrics, rename_columns, union_common
 
 # The 18 columns green and yellow trips share, in green's order.
 TRIP_COLUMNS = [
@@ -81,7 +81,7 @@ def zone_revenue_comparison(green_hourly: DataFrame, yellow_hourly: DataFrame, z
     both = outer_join_metrics(green_hourly, yellow_hourly, ["hour", "zone"], ("green_", "yellow_"))
     lookup = zones.select(F.col("LocationID").try_cast("int").alias("zone_id"),
                           F.col("Zone").alias("zone_name"), F.col("Borough").alias("borough"))
-    joined = both.join(bounded_broadcast(lookup), both["zone"] == lookup["zone_id"], "inner")
+    joined = both.join(lookup, both["zone"] == lookup["zone_id"], "inner")
     return joined.select(
         "hour", F.col("zone_id").cast("int").alias("zone_id"), "zone_name", "borough",
         "green_amount", "green_trips", "yellow_amount", "yellow_trips",
@@ -180,7 +180,7 @@ def busiest_zone(trips: DataFrame, zones: DataFrame, zone: str = "PULocationID")
     counts = trips.where(F.col(zone).isNotNull()).groupBy(F.col(zone).alias("zone_id")).agg(
         F.count(F.lit(1)).alias("trips"))
     lookup = zones.select(F.col("LocationID").try_cast("bigint").alias("lid"), F.col("Zone").alias("zone_name"))
-    joined = counts.join(bounded_broadcast(lookup), counts["zone_id"] == lookup["lid"], "inner")
+    joined = counts.join(lookup, counts["zone_id"] == lookup["lid"], "inner")
     return joined.orderBy(F.desc("trips"), F.asc("zone_id")).limit(1).select(
         F.col("zone_id").cast("bigint").alias("zone_id"), "zone_name", "trips")
 
@@ -284,6 +284,6 @@ def zone_activity(trips: DataFrame, zones: DataFrame, ts: str = "pickup_datetime
         F.max_by("hour", F.struct(F.col("n"), -F.coalesce(F.col("hour"), F.lit(99)))).alias("busiest_hour"))
     lookup = zones.select(F.col("LocationID").try_cast("bigint").alias("lid"), F.col("Zone").alias("zone_name"),
                           F.col("Borough").alias("borough"))
-    joined = per_zone.join(bounded_broadcast(lookup), per_zone["zone_id"] == lookup["lid"], "left")
+    joined = per_zone.join(lookup, per_zone["zone_id"] == lookup["lid"], "left")
     return joined.select(F.col("zone_id").cast("bigint").alias("zone_id"), "zone_name", "borough", "trips",
                          F.col("busiest_hour").cast("int").alias("busiest_hour"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeworks.operators import cleaning as ops
 from lakeworks.operators.quality import check_unique as unique_check
-from lakeworks.session import prepare
+from lakeworks.session import prepare, run_dir
 from lakeworks.sources.files import read_table
 from lakeworks.sources.jdbc import jdbc_append
 from lakeworks.sources.sinks import write_csv
@@ -15,9 +15,17 @@ from lakeworks.sources.sinks import write_csv
 
 
 def clean_market_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, deduplicated commodity prices from the raw export."""
+    """Typed, deduplicated commodity prices from the raw export, written as CSV with a report of the duplicates removed."""
     prepare(spark)
-    return ops.clean_market_prices(read_table(spark, root, "market_prices"))
+    work = run_dir(spark, "market-prices")
+    raw = read_table(spark, root, "market_prices")
+    ops.clean_market_prices(raw).write.parquet(f"{work}/cleaned")
+    cleaned = spark.read.parquet(f"{work}/cleaned")
+    write_csv(cleaned, f"{work}/csv")
+    received, kept = raw.count(), cleaned.count()
+    report = spark.createDataFrame([(received, kept, received - kept)], "received long, kept long, removed long")
+    report.write.parquet(f"{work}/duplicates_removed")
+    return cleaned
 
 
 _MARKET_CLEAN_CTE = """
@@ -159,14 +167,20 @@ SELECT 'platform_orders', column_name, nulls FROM (
 
 
 def merge_visits_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Repaired weekly visits joined to orders on week, region, country, device and platform."""
+    """Repaired weekly visits joined to orders on week, region, country, device and platform; also written as CSV."""
     prepare(spark)
+    merged = merged_visits_orders(spark, root)
+    write_csv(merged, f"{run_dir(spark, 'visits-orders')}/csv")
+    return merged
+
+
+def merged_visits_orders(spark: SparkSession, root: str) -> DataFrame:
     return ops.merge_visits_orders(read_table(spark, root, "site_visits"), read_table(spark, root, "platform_orders"))
 
 
 def write_visits_orders(spark: SparkSession, root: str, csv_out: str) -> str:
     """Write the merged table as CSV with a header."""
-    return write_csv(merge_visits_orders(spark, root), csv_out)
+    return write_csv(merged_visits_orders(spark, root), csv_out)
 
 
 MERGE_VISITS_ORDERS_SQL = """
@@ -193,3 +207,41 @@ FROM v JOIN o ON v.rpt_week IS NOT DISTINCT FROM o.rpt_week AND v.super_region I
   AND v.mobile_indicator_name IS NOT DISTINCT FROM o.mobile_indicator_name
   AND v.platform_type_name IS NOT DISTINCT FROM o.platform_type_name
 """
+
+
+# --- device and platform performance ---------------------------------------------
+
+
+def mobile_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and orders per week, device and platform.
+
+    Each table is summed by itself before the two meet, so no visit or order
+    counts twice however many rows share its keys.
+    """
+    prepare(spark)
+    keys = ["rpt_week", "mobile_indicator_name", "platform_type_name"]
+    visits = ops.align_visits(read_table(spark, root, "site_visits")).groupBy(*keys).agg(F.sum("visits").alias("visits"))
+    orders = read_table(spark, root, "platform_orders").withColumnRenamed("week", "rpt_week").groupBy(*keys).agg(
+        F.sum("net_orders").alias("orders"), F.sum("net_sent_amount_gbp").alias("net_sent_gbp"))
+    # Stacked and grouped again, so that null keys meet as well.
+    both = visits.unionByName(orders, allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("visits", "orders", "net_sent_gbp")])
+    return both.withColumn("orders_per_visit", F.try_divide("orders", "visits"))
+
+
+MOBILE_PERFORMANCE_SQL = """
+WITH r AS (
+  SELECT replace(rpt_week, '~', '-') AS rpt_week,
+         array_to_string(list_transform(
+           regexp_extract_all(CASE WHEN mobile_indicator_name = 'MBL' THEN 'Mobile' ELSE mobile_indicator_name END,
+                              '([[:alpha:]]+|[^[:alpha:]]+)'),
+           lambda x: upper(x[1]) || lower(x[2:])), '') AS mobile_indicator_name,
+         platform_type_name, visits, NULL AS orders, NULL AS sent
+  FROM site_visits
+  UNION ALL
+  SELECT week, mobile_indicator_name, platform_type_name, NULL, net_orders, net_sent_amount_gbp FROM platform_orders)
+SELECT rpt_week, mobile_indicator_name, platform_type_name, CAST(SUM(visits) AS BIGINT) AS visits,
+       CAST(SUM(orders) AS BIGINT) AS orders, SUM(CAST(sent AS DOUBLE)) AS net_sent_gbp,
+       CASE WHEN SUM(visits) <> 0 THEN SUM(orders) / SUM(visits) END AS orders_per_visit
+FROM r GROUP BY 1, 2, 3
+"""

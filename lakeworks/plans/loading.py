@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from lakeworks.operators import trips as trip_ops
 from lakeworks.operators.cleaning import normalize_headers
 from lakeworks.operators.relational import rebalance_for_write
-from lakeworks.schemas import YELLOW_TRIPS, ZONES
+from lakeworks.schemas import GREEN_TRIPS, YELLOW_TRIPS, ZONES
 from lakeworks.session import prepare, run_dir, run_tag
 from lakeworks.sources import files
 from lakeworks.sources.sinks import warehouse_append
@@ -27,6 +27,7 @@ def times_as_text(df: DataFrame) -> DataFrame:
 def write_trip_csv(df: DataFrame, out: str, codec: str | None = None) -> str:
     """CSV with a header, columns in declared order, null as an empty field."""
     (times_as_text(df).write.mode("overwrite").option("header", True).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("compression", codec or "none").csv(out))
     return out
 
@@ -34,7 +35,7 @@ def write_trip_csv(df: DataFrame, out: str, codec: str | None = None) -> str:
 def read_trip_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Typed read by position against ``schema``; unparsable cells become null."""
     return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-            .option("enforceSchema", True).csv(path))
+            .option("enforceSchema", True).option("nullValue", files.NO_TEXT).csv(path))
 
 
 def csv_typed_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -79,10 +80,10 @@ def write_trip_lake(trips: DataFrame, lake: str, codec: str = "snappy", max_rows
     return lake
 
 
-def lake_rows(trips: DataFrame, service_col: str = "service_type") -> DataFrame:
-    """Trips with the lake's partition columns derived from the pickup time."""
-    return trips.withColumnRenamed(service_col, "service").withColumns({
-        "year": F.year("pickup_datetime"), "month": F.month("pickup_datetime")})
+def lake_rows(trips: DataFrame, service_col: str = "service_type", month: str | None = None) -> DataFrame:
+    """Trips with the lake's partition columns: the month (``yyyy-MM``) they were delivered for, else that of the pickup."""
+    year, number = (F.lit(int(x)) for x in month.split("-")) if month else (F.year("pickup_datetime"), F.month("pickup_datetime"))
+    return trips.withColumnRenamed(service_col, "service").withColumns({"year": year, "month": number})
 
 
 def trip_lake_by_month(spark: SparkSession, root: str, first: str = "2020-03", last: str = "2020-05") -> DataFrame:
@@ -125,8 +126,10 @@ def load_trips(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "load-trips")
     table = fresh_table_name("trips_warehouse")
-    run_trip_load(spark, files.read_table(spark, root, "green_trips"), files.read_table(spark, root, "yellow_trips"),
-                  f"{work}/lake", table, warehouse_options={"path": f"{work}/warehouse"})
+    counts = run_trip_load(spark, files.read_table(spark, root, "green_trips", GREEN_TRIPS),
+                           files.read_table(spark, root, "yellow_trips", YELLOW_TRIPS),
+                           f"{work}/lake", table, warehouse_options={"path": f"{work}/warehouse"})
+    counts.write.parquet(f"{work}/row_counts")
     return spark.table(table).select(*trip_ops.TRIP_COLUMNS, "service_type")
 
 
@@ -145,12 +148,16 @@ FROM yellow_trips WHERE passenger_count IS DISTINCT FROM 0
 
 
 def run_trip_load(spark: SparkSession, green: DataFrame, yellow: DataFrame, lake: str, table: str,
-                  warehouse_format: str | None = None, warehouse_options: dict | None = None) -> DataFrame:
+                  warehouse_format: str | None = None, warehouse_options: dict | None = None,
+                  month: str | None = None) -> DataFrame:
     """The load job: typed trips into the lake and the warehouse, zero-passenger trips dropped.
 
     Header names are trimmed (later duplicates dropped); the lake gets gzip
-    Parquet by service, year and month with at most 50,000 rows per file, and
-    rerunning a month replaces it. Returns row counts per service before and
+    Parquet by service, year and month with at most 50,000 rows per file.
+    Loading a month again replaces that month in the lake and in a catalog
+    warehouse table. A delivery for one month names it (``month="2021-02"``),
+    so that trips picked up outside it stay with their delivery and replace no
+    other month. A table behind a connector is appended to. Returns row counts per service before and
     after the passenger filter, computed in one aggregate pass.
     """
     trips = trip_ops.combine_services(normalize_headers(green), normalize_headers(yellow))
@@ -158,12 +165,33 @@ def run_trip_load(spark: SparkSession, green: DataFrame, yellow: DataFrame, lake
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(~F.col("passenger_count").eqNullSafe(0)).alias("rows_after"))
     kept = trip_ops.drop_zero_passengers(trips)
-    write_trip_lake(lake_rows(kept), lake, codec="gzip", max_rows_per_file=50_000)
-    stored = files.read_partitioned(spark, lake).withColumnRenamed("service", "service_type").drop("year", "month")
-    warehouse_append(stored.select(*trip_ops.TRIP_COLUMNS, "service_type"), table, warehouse_format, warehouse_options)
+    laid = lake_rows(kept, month=month)
+    write_trip_lake(laid, lake, codec="gzip", max_rows_per_file=50_000)
+    if warehouse_format:
+        rows = laid.select(*trip_ops.TRIP_COLUMNS, F.col("service").alias("service_type"))
+        warehouse_append(rows, table, warehouse_format, warehouse_options)
+    else:
+        replace_months(laid.select(*trip_ops.TRIP_COLUMNS, F.col("service").alias("service_type"), "year", "month"),
+                       table, warehouse_options)
     return counts
 
 
+def replace_months(trips: DataFrame, table: str, options: dict | None = None) -> None:
+    """Write trips to a catalog table partitioned by service, year and month, replacing the months they hold."""
+    keys = ["service_type", "year", "month"]
+    laid = rebalance_for_write(trips, keys)
+    if not trips.sparkSession.catalog.tableExists(table):
+        laid.write.options(**(options or {})).partitionBy(*keys).saveAsTable(table)
+        return
+    setting, conf = "spark.sql.sources.partitionOverwriteMode", trips.sparkSession.conf
+    before = conf.get(setting)
+    conf.set(setting, "dynamic")  # inserts into a table take this from the session only
+    try:
+        laid.write.mode("overwrite").insertInto(table)
+    finally:
+        conf.set(setting, before)
+
+
 # --- file ingestion ----------------------------------------------------------------
 
 def ingest_zone_lookup_files(spark: SparkSession, landing: str, table: str, location: str, checkpoint: str) -> str:

@@ -13,7 +13,7 @@ from lakeworks.functions.time import truncate
 from lakeworks.operators import publishing as pub
 from lakeworks.operators.quality import Audit
 from lakeworks.session import prepare, run_dir, run_tag
-from lakeworks.sources.files import read_table
+from lakeworks.sources.files import path_exists, read_table
 
 # Table-level audits a trip table must pass before readers see it.
 TRIP_AUDITS = (
@@ -51,10 +51,7 @@ def publish_with_signal(spark: SparkSession, root: str) -> DataFrame:
     signals = f"{work}/signals"
     pub.publish_with_signal(spark, yellow, "yellow_trips_published", f"{work}/published", TRIP_AUDITS, signals)
     schema = "table_name string, row_count bigint, audit_passed boolean, signalled_at timestamp"
-    try:
-        out = spark.read.schema(schema).parquet(signals)
-    except Exception:
-        out = spark.createDataFrame([], schema)
+    out = spark.read.schema(schema).parquet(signals) if path_exists(spark, signals) else spark.createDataFrame([], schema)
     return out.select("table_name", "row_count", "audit_passed")
 
 

@@ -488,3 +488,29 @@ SELECT CAST(z.zone_id AS BIGINT) AS zone_id, l.Zone AS zone_name, l.Borough AS b
        CAST(busiest_hour AS INTEGER) AS busiest_hour
 FROM z LEFT JOIN zones l ON z.zone_id = TRY_CAST(l.LocationID AS BIGINT)
 """
+
+
+# --- year on year --------------------------------------------------------------
+
+def yearly_trip_change(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips of each service against the same month a year before."""
+    prepare(spark)
+    pickups = {"green": ("green_trips", "lpep_pickup_datetime"), "yellow": ("yellow_trips", "tpep_pickup_datetime"),
+               "hire": ("hire_trips", "pickup_datetime")}
+    parts = [read_table(spark, root, name).where(F.col(ts).isNotNull())
+             .groupBy(F.lit(service).alias("service_type"), truncate("month", ts).cast("date").alias("month"))
+             .agg(F.count(F.lit(1)).alias("trips")) for service, (name, ts) in pickups.items()]
+    months = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    before = months.select("service_type", F.add_months("month", 12).alias("month"), F.col("trips").alias("trips_year_before"))
+    return months.join(before, ["service_type", "month"], "left").withColumn("change", F.col("trips") / F.col("trips_year_before") - 1)
+
+
+YEARLY_TRIP_CHANGE_SQL = """
+WITH t AS (
+  SELECT 'green' AS service_type, lpep_pickup_datetime AS ts FROM green_trips
+  UNION ALL SELECT 'yellow', tpep_pickup_datetime FROM yellow_trips
+  UNION ALL SELECT 'hire', pickup_datetime FROM hire_trips),
+m AS (SELECT service_type, CAST(date_trunc('month', ts) AS DATE) AS month, COUNT(*) AS trips FROM t WHERE ts IS NOT NULL GROUP BY 1, 2)
+SELECT m.service_type, m.month, m.trips, b.trips AS trips_year_before, m.trips / b.trips - 1 AS change
+FROM m LEFT JOIN m b ON b.service_type = m.service_type AND b.month = m.month - INTERVAL 1 YEAR
+"""

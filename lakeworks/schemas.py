@@ -106,9 +106,10 @@ OBJECT_EVENTS = _struct(
 )
 
 # The JSON a shop listing page embeds in its __NEXT_DATA__ script element.
+# Numbers are read as text, so that one that is none costs only its own value.
 _PRODUCT = _struct(
-    ("name", _STR), ("originalPrice", T.DecimalType(12, 2)), ("applicablePrice", T.DecimalType(12, 2)),
-    ("type", _STR), ("discount", _struct(("value", _DBL))),
+    ("name", _STR), ("originalPrice", _STR), ("applicablePrice", _STR),
+    ("type", _STR), ("discount", _struct(("value", _STR))),
 )
 PRODUCT_PAGE_DATA = _struct(
     ("props", _struct(("initialState", _struct(("search", _struct(("products", T.ArrayType(_PRODUCT)))))))),

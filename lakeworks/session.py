@@ -5,13 +5,12 @@ zone, broker and API times are instants, and both must print the same way on
 every executor. Scratch output (streaming checkpoints, staged table versions,
 landing folders) goes under the shared folder the cluster names in
 ``spark.checkpoint.dir`` so that a lost executor or a restarted job finds it
-again; a machine-local temporary folder is used only when nothing is set,
-which is the case in unit tests.
+again. Where that is not set, it goes under the warehouse folder, which a
+cluster shares as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,7 +33,9 @@ def build_session(app: str = "lakeworks", master: str | None = None, conf: dict
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
+    # Checkpoint files go once nothing refers to them any more.
+    own = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    for key, value in {**own, **SESSION_DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     prepare(spark)
@@ -56,15 +57,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir``; only when the session names none is a
-    private folder created and registered, so that ``DataFrame.checkpoint``
-    works as well.
+    Read from ``spark.checkpoint.dir``, else a folder under the warehouse.
+    It is registered, so that ``DataFrame.checkpoint`` works as well.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="lakeworks-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch-{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(base)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)

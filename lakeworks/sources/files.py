@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# A null marker that no cell holds, so that quoted empty text and null stay apart.
+NO_TEXT = "\u0001"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a store that can't be reached raises its error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """One table of a folder that holds ``<name>.parquet`` per table."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -38,6 +48,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header:
         .option("enforceSchema", True)
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
+        .option("nullValue", NO_TEXT)
         .csv(path)
     )
 

@@ -53,6 +53,8 @@ def write_csv(df: DataFrame, uri: str, columns: list[str] | None = None, single_
         .option("timestampNTZFormat", timestamp_format)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if codec:
         writer = writer.option("compression", codec)

@@ -64,7 +64,10 @@ def delimited_problem(value: Column, schema: T.StructType = RIDE_DELIMITED, sep:
 
 def is_json_object(value: Column) -> Column:
     """True when the bytes are UTF-8 text holding one JSON object."""
-    return F.coalesce(F.json_object_keys(utf8_text(value)).isNotNull(), F.lit(False))
+    text = utf8_text(value)
+    # The keys tell an object; the two others refuse lenient quoting and text after its end.
+    whole = F.try_parse_json(text).isNotNull() & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.coalesce(F.json_object_keys(text).isNotNull() & whole, F.lit(False))
 
 
 def decode_json(df: DataFrame, schema: T.StructType, keep: Sequence[str] = (), alias: str = "data") -> DataFrame:

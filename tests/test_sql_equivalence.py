@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from lakeworks.plans import bars, changes, cleaning, entities, loading, publish, quality, retail, streams, trips
+from lakeworks.plans import bars, changes, cleaning, customers, entities, loading, publish, quality, retail, streams, trips
 from tests.conftest import same_rows
 
 CASES = [
+    (trips.yearly_trip_change, trips.YEARLY_TRIP_CHANGE_SQL),
+    (cleaning.mobile_performance, cleaning.MOBILE_PERFORMANCE_SQL),
+    (customers.customer_revenue, customers.CUSTOMER_REVENUE_SQL),
     (trips.monthly_revenue_report, trips.MONTHLY_REVENUE_SQL),
     (trips.zone_revenue_comparison, trips.ZONE_REVENUE_COMPARISON_SQL),
     (trips.trips_per_service, trips.TRIPS_PER_SERVICE_SQL),
