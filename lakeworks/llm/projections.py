@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 
 from lakeworks.llm.shards import Best, search
 
-CELL = 32
+CELL = 128
 DIRECTIONS = 8
 
 
@@ -70,8 +70,11 @@ def look(ids: np.ndarray, points: np.ndarray, queries: np.ndarray, best: Best, c
         if not len(live):
             break
         for leaf in np.unique(turn):
-            rows = live[turn == leaf]
-            best.offer(rows, ids[leaves[leaf]], products(queries[rows], points[leaves[leaf]]))
+            rows, own = live[turn == leaf], points[leaves[leaf]]
+            # A fast product, right to the last few bits, tells which queries the slower sum is for.
+            close = (queries[rows] @ own.T).max(axis=1) + 1e-9 * (1 + longest + lengths[rows])
+            rows = rows[close >= best.least(rows)]
+            best.offer(rows, ids[leaves[leaf]], products(queries[rows], own))
 
 
 def nearest(vectors: DataFrame, chosen: Column, k: int = 20, confidence: float = 0.98, seed: int = 3) -> DataFrame:

@@ -31,6 +31,8 @@ class Best:
 
     def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Scores of some vectors (columns) for some queries (rows); a query's own vector is left out."""
+        better = (scores >= self.least(rows)[:, None]).any(axis=1)
+        rows, scores = rows[better], scores[better]
         scores = np.where(ids[None, :] == self.own[rows, None], -np.inf, scores)
         scores = np.concatenate([self.scores[rows], scores], axis=1)
         ids = np.concatenate([self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
