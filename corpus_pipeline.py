@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeworks.llm import language, mixing, quality, simhash, tokenizer
 from lakeworks.llm.queries import RANKS, learnable_labels
 from lakeworks.llm.samples import in_fold
+from lakeworks.llm.text import few_at_a_time
 from lakeworks.session import run_dir
 
 LEAST_LANGUAGE_SCORE = 0.5
@@ -22,12 +23,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that rank below the quality line learned from the labels."""
+    few_at_a_time(spark)
     model = quality.train(docs, learnable_labels(spark, sf_dir, "quality"))
     return docs.where(quality.quality(model, F.col("text")) >= quality.KEEP_FROM)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no learned language: those without letters, and those no language explains better than all others together."""
+    few_at_a_time(spark)
     model = language.train(docs.where(~in_fold(F.col("doc_id"), 4, 2)))
     if model is None:
         return docs
@@ -36,6 +39,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, once; documents without an id stay."""
+    few_at_a_time(spark)
     kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     chosen = docs.join(kept, "doc_id", "leftsemi").dropDuplicates(["doc_id"])
     return chosen.unionByName(docs.where("doc_id IS NULL"))
@@ -55,6 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document with its id, source and language."""
+    few_at_a_time(spark)
     tokens = tokenizer.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     return docs.select("doc_id", "source", "lang", tokenizer.encode(tokens, F.col("text")).alias("token_ids"))
 

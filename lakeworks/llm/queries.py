@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm import ball_tree, language, language_model, mixing, projections, quality, simhash, tokenizer, toxicity, urls
 from lakeworks.llm.samples import in_fold, per_class
+from lakeworks.llm.text import few_at_a_time
 
 #: Verdicts by host and start of path; a rule also covers the host's subdomains, and the longest that fits decides.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -20,6 +21,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    few_at_a_time(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

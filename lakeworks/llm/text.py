@@ -9,12 +9,20 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 BLOCK = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 WORD = r"[^\x20\x09-\x0D]+"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Texts that a Python worker holds at a time.
+TEXTS_AT_A_TIME = 500
+
+
+def few_at_a_time(spark: SparkSession) -> None:
+    """Hand whole texts to Python in small batches, as a batch of long ones is held several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_A_TIME)
 
 
 def utf8(text: str | None) -> np.ndarray:

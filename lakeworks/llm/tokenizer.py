@@ -32,7 +32,8 @@ LATIN_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{S
                  rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 #: Byte b stands as the character 256 + b: a letter that sentencepiece gives no meaning of its own.
 BYTE_LETTERS = {b: 256 + b for b in range(256)}
-REMEMBERED = 500_000
+#: Pre-tokens whose ids a worker remembers before it starts afresh.
+REMEMBERED = 100_000
 
 
 def read_ranks(path: str) -> list[bytes]:
