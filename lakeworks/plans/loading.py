@@ -176,9 +176,9 @@ def run_trip_load(spark: SparkSession, green: DataFrame, yellow: DataFrame, lake
     return counts
 
 
-def replace_months(trips: DataFrame, table: str, options: dict | None = None) -> None:
-    """Write trips to a catalog table partitioned by service, year and month, replacing the months they hold."""
-    keys = ["service_type", "year", "month"]
+def replace_months(trips: DataFrame, table: str, options: dict | None = None,
+                   keys: tuple[str, ...] = ("service_type", "year", "month")) -> None:
+    """Write trips to a catalog table partitioned by service and month, replacing the months they hold."""
     laid = rebalance_for_write(trips, keys)
     if not trips.sparkSession.catalog.tableExists(table):
         laid.write.options(**(options or {})).partitionBy(*keys).saveAsTable(table)
@@ -192,6 +192,48 @@ def replace_months(trips: DataFrame, table: str, options: dict | None = None) ->
         conf.set(setting, before)
 
 
+FILE_KEYS = ("service_type", "file_month")
+
+
+def replace_trip_files(spark: SparkSession, delivery: str, lake: str, table: str, location: str) -> DataFrame:
+    """Load a delivery of monthly trip files, each replacing all that the earlier file of its service and month brought.
+
+    A delivery holds ``green`` and ``yellow`` folders with one folder
+    ``file_month=yyyy-MM-01`` per month; a month without one is left as it is.
+    All files load in one job. A file without trips empties its month. The
+    lake and the catalog table at ``location`` hold the same trips, those with
+    zero passengers dropped. Returns each file's row counts before and after
+    that filter.
+    """
+    prepare(spark)
+    given = {(service, name.split("=", 1)[1]) for service in ("green", "yellow")
+             for name in files.folder_names(spark, f"{delivery}/{service}") if name.startswith("file_month=")}
+
+    def service(name: str, schema: T.StructType) -> DataFrame:
+        schema = T.StructType([*schema.fields, T.StructField("file_month", T.DateType())])
+        if not any(s == name for s, _ in given):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{delivery}/{name}")
+
+    trips = trip_ops.combine_services(service("green", GREEN_TRIPS), service("yellow", YELLOW_TRIPS))
+    counts = trips.groupBy(*FILE_KEYS).agg(
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count_if(~F.col("passenger_count").eqNullSafe(0)).alias("rows_after")).checkpoint()
+    kept = trip_ops.drop_zero_passengers(trips).select(*trip_ops.TRIP_COLUMNS, *FILE_KEYS)
+    (rebalance_for_write(kept, FILE_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*FILE_KEYS).parquet(lake))
+    replace_months(kept, table, {"path": location}, FILE_KEYS)
+    # One row per delivered file.
+    filled = {(r.service_type, str(r.file_month)) for r in counts.where("rows_after > 0").collect()}
+    nothing = kept.drop(*FILE_KEYS).limit(0)
+    for name, month in sorted(given - filled - {(s, "__HIVE_DEFAULT_PARTITION__") for s in ("green", "yellow")}):
+        nothing.write.mode("overwrite").parquet(f"{lake}/service_type={name}/file_month={month}")
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION (service_type = '{name}', file_month = DATE '{month}') "
+                  f"SELECT {', '.join('NULL' for _ in trip_ops.TRIP_COLUMNS)} WHERE false")
+    spark.catalog.refreshByPath(lake)
+    return counts
+
+
 # --- file ingestion ----------------------------------------------------------------
 
 def ingest_zone_lookup_files(spark: SparkSession, landing: str, table: str, location: str, checkpoint: str) -> str:

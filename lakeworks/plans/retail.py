@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeworks.operators import retail as ops
 from lakeworks.session import prepare
-from lakeworks.sources.files import read_table
+from lakeworks.sources.files import NO_TEXT, read_table
 from lakeworks.sources.sinks import write_csv
 
 
@@ -79,6 +79,28 @@ def cheapest_products(spark: SparkSession, root: str) -> DataFrame:
     return ops.top_by_price(products(spark, root), 10, descending=False)
 
 
+CATEGORY_FILE = "ProductName string, OriginalPrice decimal(12,2), ApplicablePrice decimal(12,2), Type string, PercentageDiscount double"
+
+
+def combine_category_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """One typed product table from a folder with a CSV file per category; written to ``out`` and read back.
+
+    A file ``<category>.csv`` gives its rows their category; characters that a
+    file name can't hold are written there as in a URL, such as ``%2F``. Other
+    files are ignored. Quotes inside a cell are doubled, and a cell may span
+    lines. A number that does not parse becomes null by itself.
+    """
+    prepare(spark)
+    lines = (spark.read.schema(CATEGORY_FILE).option("header", True).option("multiLine", True)
+             .option("escape", '"').option("nullValue", NO_TEXT).option("pathGlobFilter", "*.csv").csv(folder))
+    unescaped = lambda text: F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    # Spark reports file names escaped once more.
+    name = unescaped(F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", ""))
+    category = F.coalesce(unescaped(name), name)
+    lines.select("*", category.alias("Category")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 PRODUCTS_CTE = """
 WITH p AS (
   SELECT crawl_id, category, page_no,

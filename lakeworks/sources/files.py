@@ -18,6 +18,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, in order; none if the folder does not exist."""
+    if not path_exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return sorted(e.getPath().getName() for e in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place))
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """One table of a folder that holds ``<name>.parquet`` per table."""
     reader = spark.read if schema is None else spark.read.schema(schema)

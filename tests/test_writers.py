@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 
 from pyspark.sql import functions as F
@@ -131,3 +132,36 @@ def test_lake_months_hold_few_files(spark, sf_medium, scratch_dir):
                  if any(f.endswith(".parquet") for f in names)]
     assert per_month and max(per_month) <= 2
     assert files.read_partitioned(spark, lake).count() == trips_.count()
+
+
+def test_category_files_keep_text_and_survive_bad_numbers(spark, scratch_dir):
+    """The products are made up for the test."""
+    os.makedirs(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/Tea %26 C+.csv", "w", newline="", encoding="utf-8") as f:
+        f.write("ProductName,OriginalPrice,ApplicablePrice,Type,PercentageDiscount\n"
+                '" Two\r\nlines, ""quoted"" \\",n/a,2.50,"",5.0\n,3.00,3.00,Ünit,\n,3.00,3.00,Ünit,\n')
+    with open(f"{scratch_dir}/in/notes.txt", "w") as f:
+        f.write("not a product file\n")
+    got = [tuple(r) for r in retail.combine_category_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").collect()]
+    price = decimal.Decimal
+    plain = (None, price("3.00"), price("3.00"), "Ünit", None, "Tea & C+")
+    assert sorted(got, key=str) == sorted([(' Two\r\nlines, "quoted" \\', None, price("2.50"), "", 5.0, "Tea & C+"), plain, plain], key=str)
+
+
+def test_delivered_month_replaces_only_its_own_earlier_file(spark, sf_small, scratch_dir):
+    some = files.read_table(spark, sf_small, "yellow_trips").where("passenger_count > 0").limit(3).checkpoint()
+
+    def deliver(name, months):
+        for month, rows in months.items():
+            rows.write.parquet(f"{scratch_dir}/{name}/yellow/file_month={month}")
+        counts = loading.replace_trip_files(spark, f"{scratch_dir}/{name}", f"{scratch_dir}/lake", "delivery_case", f"{scratch_dir}/table")
+        stored = [{str(r[0]): r[1] for r in t.groupBy("file_month").count().collect()}
+                  for t in (spark.table("delivery_case"), spark.read.parquet(f"{scratch_dir}/lake"))]
+        assert stored[0] == stored[1]
+        return stored[0], counts
+
+    # All trips were picked up in the same few months, whatever file they come in.
+    first, counts = deliver("a", {"2021-01-01": some, "2021-02-01": some, "2021-03-01": some})
+    assert first == {"2021-01-01": 3, "2021-02-01": 3, "2021-03-01": 3} and counts.count() == 3
+    again = {"2021-02-01": some.limit(1), "2021-03-01": some.limit(0)}
+    assert deliver("b", again)[0] == deliver("c", again)[0] == {"2021-01-01": 3, "2021-02-01": 1}
