@@ -27,7 +27,11 @@ from lakeworks.session import run_dir
 CLASSES = 64
 END = np.uint64(CLASSES - 1)
 FEATURES = 4
+#: The feature table has 2**BITS rows up to TABLE_WORDS training words, and twice as many for each four times the words.
 BITS = 13
+TABLE_WORDS = 1 << 22
+#: Rows of the feature table that one task averages.
+BLOCK_ROWS = 1 << 10
 BATCH = 4096
 #: Bound of a weight, so that the odds of any context stay within single precision.
 MOST = 20
@@ -48,12 +52,17 @@ def classes(words: np.ndarray) -> np.ndarray:
     return (words & END).astype(np.int64)
 
 
-def contexts(words: np.ndarray) -> np.ndarray:
-    """Feature rows of each position of one text: n-gram and skip features, hashed."""
+def table_bits(words: int) -> int:
+    """Bits of a feature row's number, for so many training words."""
+    return BITS + max(0, int(np.ceil(np.log2(max(1, words) / TABLE_WORDS) / 2)))
+
+
+def contexts(words: np.ndarray, rows: int) -> np.ndarray:
+    """Feature rows of each position of one text, among ``rows`` (a power of two): n-gram and skip features, hashed."""
     before = np.concatenate([np.full(4, END, np.uint64), words])
     last, second, third, fourth = (before[4 - back : 4 - back + len(words)] for back in (1, 2, 3, 4))
     pair = lambda a, b: (a & END) * np.uint64(CLASSES) + (b & END) + np.uint64(1)
-    return np.stack([last, second, pair(last, second), pair(third, fourth)], axis=1) * SALTS >> np.uint64(64 - BITS)
+    return np.stack([last, second, pair(last, second), pair(third, fourth)], axis=1) * SALTS >> np.uint64(65 - rows.bit_length())
 
 
 def class_odds(weights: np.ndarray, bias: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -67,7 +76,7 @@ def class_odds(weights: np.ndarray, bias: np.ndarray, found: np.ndarray) -> np.n
 
 def class_scores(weights: np.ndarray, bias: np.ndarray, words: np.ndarray) -> float:
     """Log10 probability of the classes of one text's words, a small batch at a time."""
-    found, kinds, total = contexts(words).astype(np.int64), classes(words), 0.0
+    found, kinds, total = contexts(words, len(weights)).astype(np.int64), classes(words), 0.0
     for at in range(0, len(words), BATCH // 4):
         odds = class_odds(weights, bias, found[at : at + BATCH // 4])
         own = odds[np.arange(len(odds)), kinds[at : at + BATCH // 4]]
@@ -78,7 +87,7 @@ def class_scores(weights: np.ndarray, bias: np.ndarray, words: np.ndarray) -> fl
 
 def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, words: list[np.ndarray], rate: float = 0.5) -> None:
     """One pass of adaptive gradient steps over some texts, in place."""
-    found = np.concatenate([contexts(w) for w in words]).astype(np.int64)
+    found = np.concatenate([contexts(w, len(weights)) for w in words]).astype(np.int64)
     wanted = classes(np.concatenate(words))
     for at in range(0, len(wanted), BATCH):
         rows, labels = found[at : at + BATCH], wanted[at : at + BATCH]
@@ -92,14 +101,23 @@ def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, words: list[
         weights[hit] = np.clip(weights[hit] - rate * slope / np.sqrt(seen[hit])[:, None], -MOST, MOST)
 
 
-def train(texts: DataFrame, bias: np.ndarray, workers: int = 8, rounds: int = 3) -> np.ndarray:
-    """Weights of the class softmax, from synchronous rounds of distributed gradient updates.
+def train(texts: DataFrame, bias: np.ndarray, workers: int = 8, rounds: int = 3, bits: int = BITS) -> np.ndarray:
+    """Weights of the class softmax, from synchronous rounds of distributed gradient updates over all texts.
 
-    In each round every worker starts from the shared weights, updates them
-    on its own texts, and the results are averaged by words seen.
+    In each round every worker starts from the shared weights and updates
+    them on its own texts. Each row of the table is then averaged by how much
+    each worker learned about it, so what only one of them saw is kept whole.
     """
-    dealt = texts.repartition(workers)
-    weights, seen = np.zeros((1 << BITS, CLASSES), np.float32), np.full(1 << BITS, 1e-3, np.float32)
+    dealt = texts.coalesce(workers)
+    weights, seen = np.zeros((1 << bits, CLASSES), np.float32), np.full(1 << bits, 1e-3, np.float32)
+
+    def average(parts: pd.DataFrame) -> pd.DataFrame:
+        gains = np.stack([np.frombuffer(g, np.float32) for g in parts["gain"]])
+        total = np.maximum(gains.sum(axis=0), np.float32(1e-30))
+        mixed = sum(np.frombuffer(w, np.float32).reshape(-1, CLASSES) * (g / total)[:, None] for w, g in zip(parts["weights"], gains))
+        return pd.DataFrame({"block": parts["block"].iloc[:1], "weights": [mixed.astype(np.float32).tobytes()],
+                             "gain": [((gains * gains).sum(axis=0) / total).astype(np.float32).tobytes()]})
+
     for _ in range(rounds):
 
         def step(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights, seen: np.ndarray = seen) -> Iterator[pd.DataFrame]:
@@ -108,30 +126,32 @@ def train(texts: DataFrame, bias: np.ndarray, workers: int = 8, rounds: int = 3)
                 words = [tokens(t) for t in batch["text"]]
                 update(own, squares, bias, words)
                 size += sum(map(len, words))
-            if size:
-                yield pd.DataFrame({"size": [size], "weights": [own.tobytes()], "seen": [squares.tobytes()]})
-
-        found = dealt.mapInPandas(step, "size long, weights binary, seen binary").collect()
-        if not found:
-            break
-        total = sum(r["size"] for r in found)
-        weights = sum(np.frombuffer(r.weights, np.float32) * np.float32(r["size"] / total) for r in found).reshape(weights.shape)
-        seen = sum(np.frombuffer(r.seen, np.float32) * np.float32(r["size"] / total) for r in found)
+            for at in range(0, len(own) if size else 0, BLOCK_ROWS):
+                block = slice(at, at + BLOCK_ROWS)
+                yield pd.DataFrame({"block": [at], "weights": [own[block].tobytes()], "gain": [(squares[block] - seen[block]).tobytes()]})
+
+        shape = "block long, weights binary, gain binary"
+        found = dealt.mapInPandas(step, shape).groupBy("block").applyInPandas(average, shape).collect()
+        weights, seen = weights.copy(), seen.copy()
+        for row in found:
+            gain = np.frombuffer(row.gain, np.float32)
+            block = np.arange(row.block, row.block + len(gain))[gain > 0]
+            weights[block] = np.frombuffer(row.weights, np.float32).reshape(-1, CLASSES)[gain > 0]
+            seen[block] += gain[gain > 0]
     return weights
 
 
-def score(documents: DataFrame, learn: Column, most: int = 8000) -> DataFrame:
+def score(documents: DataFrame, learn: Column) -> DataFrame:
     """Token counts and log10 probabilities of every document, learned from the rows where ``learn`` is true.
 
     Returns ``doc_id``, ``learned`` (the value of ``learn``), ``n_tokens``,
     ``n_known`` (tokens that training texts hold), ``train_tokens``,
     ``base_score`` (by word frequency alone) and ``score`` (by the model).
-    Word counts cover all training texts; the class weights are fitted on
-    about ``most`` of them.
+    Word counts and class weights both come from all training texts.
     """
     rows = documents.select("doc_id", "text", learn.alias("learned"))
-    size, learnable = rows.agg(F.sum(F.octet_length("text")), F.count_if("learned")).first()
-    parts = int((size or 0) // PART_BYTES + 1)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = int(size // PART_BYTES + 1)
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(parts)).cast("int"))
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
@@ -154,9 +174,8 @@ def score(documents: DataFrame, learn: Column, most: int = 8000) -> DataFrame:
         totals[row[0]], distinct[row[0]] = row[1], row[2]
     everything = int(totals.sum())
     bias = np.log((totals + 0.5) / (everything + 0.5 * CLASSES)).astype(np.float32)
-    ticket = F.pmod(F.xxhash64(F.lit("model"), F.col("doc_id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = rows.where(F.col("learned") & (ticket < most / max(1, learnable))).select("text")
-    weights = train(picked, bias)
+    # Workers and table both grow with the square root of the input, so what a round exchanges grows with the input.
+    weights = train(rows.where("learned").select("text"), bias, workers=int(np.ceil(2 * np.sqrt(parts))) + 6, bits=table_bits(everything))
     log_class_size = np.log10(totals + 0.5 * (distinct + 1))
     log_all_size = np.log10(everything + 0.5 * (distinct.sum() + 1))
 

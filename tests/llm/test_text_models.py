@@ -123,6 +123,30 @@ def test_language_model_counts_and_gain(spark):
     assert language_model.score(docs.limit(0), learn).count() == 0
 
 
+def test_language_model_learns_from_every_training_text(spark, monkeypatch):
+    given = []
+    train = language_model.train
+    monkeypatch.setattr(language_model, "train", lambda texts, *a, **b: given.append(texts.count()) or train(texts, *a, **b))
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("ba lo "), F.col("id") % 7).alias("text"))
+    assert language_model.score(docs, F.col("doc_id") >= 1000).count() == 12_000
+    assert given == [11_000]
+
+
+def test_feature_table_grows_with_the_training_words():
+    sizes = [language_model.table_bits(n) for n in (0, 10**6, 10**8, 10**10, 10**12)]
+    assert sizes[0] == sizes[1] == language_model.BITS
+    assert sizes[1] < sizes[2] < sizes[3] < sizes[4]
+
+
+def test_context_that_one_worker_alone_saw_is_not_watered_down(spark):
+    """Seven of eight made-up parts never hold the word "zu", after which "lo" always comes."""
+    texts = spark.createDataFrame([("zu lo " * 300 if i == 0 else "ba mi " * 300,) for i in range(8)], "text string").repartition(8)
+    weights = language_model.train(texts, np.zeros(language_model.CLASSES, np.float32), workers=8)
+    words = language_model.tokens("zu lo")[:2]
+    row = language_model.contexts(words, len(weights))[1, 0]
+    assert weights[row].argmax() == language_model.classes(words)[1] and weights[row].max() > 1
+
+
 def test_class_and_share_probabilities_sum_to_one():
     weights = np.random.default_rng(1).normal(size=(1 << language_model.BITS, language_model.CLASSES)).astype(np.float32)
     bias = np.zeros(language_model.CLASSES, np.float32)
