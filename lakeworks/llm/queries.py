@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm import ball_tree, language, language_model, mixing, projections, quality, simhash, tokenizer, toxicity, urls
-from lakeworks.llm.samples import in_fold, per_class
+from lakeworks.llm.labelled_urls import labelled_urls
+from lakeworks.llm.samples import in_fold
 from lakeworks.llm.text import few_at_a_time
 
 #: Verdicts by host and start of path; a rule also covers the host's subdomains, and the longest that fits decides.
@@ -31,15 +33,19 @@ def learnable_labels(spark: SparkSession, sf_dir: str, label: str) -> DataFrame:
             .select("doc_id", F.col(label).alias("label")))
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str, most: int = 4000) -> DataFrame:
+def url_model(spark: SparkSession) -> PipelineModel | str:
+    """The URL model, trained on the table of labelled URLs."""
+    labelled = spark.createDataFrame(labelled_urls(), "url string, verdict string")
+    return urls.train(labelled.select(urls.host(F.col("url")).alias("host"), urls.path(F.col("url")).alias("path"), "verdict"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether to allow or block every crawled page by its URL.
 
-    The model learns from about ``most`` URLs of each verdict among those
-    that a rule decides, and judges the rest.
+    Rules decide first. The rest is judged by a model that learned from
+    URLs labelled by what their host offers, whatever the rules say.
     """
-    pages = table(spark, sf_dir, "pages")
-    model = urls.train(per_class(urls.ruled(pages, URL_RULES), "verdict", "page_id", most))
-    return urls.judge(pages, URL_RULES, model)
+    return urls.judge(table(spark, sf_dir, "pages"), URL_RULES, url_model(spark))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from lakeworks.llm import mixing, simhash, tokenizer, urls
 from lakeworks.llm.graph import components
+from lakeworks.llm.labelled_urls import labelled_urls
+from lakeworks.llm.queries import URL_RULES, url_model
 from tests.llm.rows import corpus, documents, odd_texts
 
 
@@ -155,3 +157,16 @@ def test_pipeline_keeps_clean_documents_and_encodes_them(spark, sf_small):
     assert once.count() == once.select("doc_id").distinct().count() and once.columns == docs.columns
     out = corpus_pipeline.run(spark, sf_small)
     assert out.columns == ["doc_id", "source", "lang", "token_ids"] and out.count() > 0
+
+
+def test_url_model_judges_unseen_hosts_by_their_name(spark):
+    """Made-up hosts that no rule covers and the labelled table doesn't hold."""
+    bad = ["mega-casino", "poker-pills", "jackpot-bets", "spam-links", "adult-tube"]
+    good = ["town-library", "science-museum", "cooking-school", "weather-news", "history-books"]
+    names = [url.split("/")[2] for url, _ in labelled_urls()]
+    assert not any(name in host for name in bad + good for host in names)
+    pages = spark.createDataFrame([(f"{name}{i}", f"http://{name}.example.net{path}") for name in bad + good
+                                   for i, path in enumerate(["/en/12", "/de/7.html"])], "page_id string, url string")
+    found = urls.judge(pages, URL_RULES, url_model(spark)).collect()
+    assert all(r.rule is None for r in found)
+    assert {r.page_id: r.verdict for r in found} == {f"{name}{i}": "block" if name in bad else "allow" for name in bad + good for i in (0, 1)}
