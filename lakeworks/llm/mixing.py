@@ -1,7 +1,8 @@
 """Mixing document sources to target weights.
 
 Each source's documents are dealt to shards and laid end to end in a seeded
-order; equal blocks of words are the unit of the mix. Sainte-Lague
+order; equal blocks of words are the unit of the mix, shorter ones in a small
+source so that it too comes near its target. Within a source, Sainte-Lague
 apportionment, which gives each next block to the shard with the highest
 quotient of its target and twice its blocks so far plus one, turns targets
 into whole numbers of blocks per shard. A shard's quota takes all its blocks
@@ -23,6 +24,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SLOTS = 1024
 SHARDS = 4096
 SHARD_WORDS = 250_000
+#: Blocks that a source has at least, as far as it has so many words.
+LEAST_BLOCKS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -72,7 +75,7 @@ def mix(documents: DataFrame, keep: Sequence[str] = ("doc_id",), weights: tuple[
     Sources in ascending order, null last, are weighted by repeating
     ``weights``. ``taken`` counts the words the mix takes from a document,
     repeats included, and is at most ``most`` (a whole number) times its
-    size. Sizes and order depend on the rows alone, so reruns agree. The
+    size. Blocks have ``block`` words, or fewer in a small source. Sizes and order depend on the rows alone, so reruns agree. The
     machine that sets quotas sees one row per source and slot.
     """
     dealt = F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
@@ -92,12 +95,15 @@ def mix(documents: DataFrame, keep: Sequence[str] = ("doc_id",), weights: tuple[
     shards, of = np.unique(place * SLOTS + shard, return_inverse=True)
     held = np.bincount(of, words, minlength=len(shards))
     owner = shards // SLOTS
-    cut = np.maximum(1, -(-held // block)).astype(np.int64)
+    lengths = np.clip(sizes // LEAST_BLOCKS, 1, block).astype(np.int64)
+    cut = np.maximum(1, -(-held // lengths[owner])).astype(np.int64)
     wanted = goals[owner] * held / np.maximum(1, sizes[owner])
-    quotas = np.minimum(apportion(wanted, round(float(wanted.sum()) / block)), int(most) * cut)
+    bounds = np.searchsorted(owner, np.arange(len(names) + 1))
+    dealt_blocks = [apportion(wanted[a:b], round(float(goals[i] / lengths[i]))) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+    quotas = np.minimum(np.concatenate([np.zeros(0, np.int64), *dealt_blocks]), int(most) * cut)
     plan = documents.sparkSession.createDataFrame(
-        [(names[i], r.slot, int(sizes[i]), float(goals[i]), int(shards[j]), int(cut[j]), int(quotas[j])) for r, i, j in zip(slots, place, of)],
-        "name string, part int, source_size long, target double, shard long, blocks long, quota long")
+        [(names[i], r.slot, int(sizes[i]), float(goals[i]), int(shards[j]), int(lengths[i]), int(cut[j]), int(quotas[j])) for r, i, j in zip(slots, place, of)],
+        "name string, part int, source_size long, target double, shard long, length long, blocks long, quota long")
     # At most SLOTS short rows per source.
     placed = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")) & (F.col("slot") == F.col("part")))
     order = Window.partitionBy("shard").orderBy("dealt", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -106,12 +112,12 @@ def mix(documents: DataFrame, keep: Sequence[str] = ("doc_id",), weights: tuple[
 
     def before(words: Column) -> Column:
         """Words taken from the first ``words`` words of a shard."""
-        whole = F.floor(words / block)
+        whole = F.floor(words / F.col("length"))
         start = F.pmod(F.xxhash64(F.lit(seed), F.col("shard")), F.col("blocks"))
         chosen = F.floor((whole * extra + start) / F.col("blocks"))
         here = F.floor(((whole + 1) * extra + start) / F.col("blocks")) - chosen
         chosen = chosen - F.floor(start / F.col("blocks"))
-        return F.floor(F.col("quota") / F.col("blocks")) * words + chosen * block + here * (words - whole * block)
+        return F.floor(F.col("quota") / F.col("blocks")) * words + chosen * F.col("length") + here * (words - whole * F.col("length"))
 
     taken = (before(F.col("end")) - before(F.col("end") - F.col("size"))).cast("long")
     return ends.select("document", "size", "source_size", "target", taken.alias("taken"))

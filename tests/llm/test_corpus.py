@@ -136,6 +136,13 @@ def test_url_parts_and_rules(spark):
     assert {r.page_id: r.verdict for r in found.collect()}[1] == "block"
 
 
+def test_smallest_sources_come_near_their_targets(spark):
+    sizes = {"a": 60_000, "b": 60_000, "c": 60_000, "d": 40, "e": 80, "f": 1}
+    docs = documents(spark, [(i, "ba " * n, "aa", name) for i, (name, n) in enumerate(sizes.items())])
+    found = {r.source: r for r in mixing.mix(docs, ["source"]).select("document.source", "target", "taken").collect()}
+    assert all(found[name].target == 2 * sizes[name] == found[name].taken for name in "def")
+
+
 def test_url_model_judges_unseen_hosts(spark):
     """Made-up labels: paths under /good/ are allowed, under /poor/ blocked."""
     kind = F.when(F.col("id") % 2 == 0, "good").otherwise("poor")
@@ -159,6 +166,13 @@ def test_pipeline_keeps_clean_documents_and_encodes_them(spark, sf_small):
     assert out.columns == ["doc_id", "source", "lang", "token_ids"] and out.count() > 0
 
 
+def test_smallest_sources_come_near_their_targets(spark):
+    sizes = {"a": 60_000, "b": 60_000, "c": 60_000, "d": 40, "e": 80, "f": 1}
+    docs = documents(spark, [(i, "ba " * n, "aa", name) for i, (name, n) in enumerate(sizes.items())])
+    found = {r.source: r for r in mixing.mix(docs, ["source"]).select("document.source", "target", "taken").collect()}
+    assert all(found[name].target == 2 * sizes[name] == found[name].taken for name in "def")
+
+
 def test_url_model_judges_unseen_hosts_by_their_name(spark):
     """Made-up hosts that no rule covers and the labelled table doesn't hold."""
     bad = ["mega-casino", "poker-pills", "jackpot-bets", "spam-links", "adult-tube"]
