@@ -220,3 +220,9 @@ def test_memory_and_table_sinks(spark, scratch_dir):
     q = jobs.sink_table(rides, "ride_table_case", f"{scratch_dir}/table", f"{scratch_dir}/ck2", available_now=True)
     jobs.run_until_drained(q)
     assert spark.table("ride_table_case").count() == 2
+
+
+def test_ride_count_stream_publishes_counts_and_totals(spark, sf_small, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "run_dir", lambda spark, name: scratch_dir)
+    assert streams.ride_count_stream(spark, sf_small).count() > 0
+    assert jobs.read_vendor_totals(spark, f"{scratch_dir}/topics/ride_vendor_totals").count() > 0
