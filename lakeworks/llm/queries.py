@@ -12,7 +12,21 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm import ball_tree, language, language_model, mixing, projections, quality, simhash, tokenizer, toxicity, urls
+from lakeworks.llm import (
+    ball_tree,
+    divergence,
+    language,
+    language_model,
+    minhash,
+    mixing,
+    periodic,
+    projections,
+    quality,
+    simhash,
+    tokenizer,
+    toxicity,
+    urls,
+)
 from lakeworks.llm.labelled_urls import labelled_urls
 from lakeworks.llm.samples import in_fold
 from lakeworks.llm.text import few_at_a_time
@@ -119,3 +133,25 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every document by word frequency and by the language model; a fifth is held out."""
     scored = language_model.score(table(spark, sf_dir, "documents"), ~in_fold(F.col("doc_id"), 5, 1))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source strays from the others of its language, and the terms that set it apart."""
+    return divergence.audit(table(spark, sf_dir, "documents"))
+
+
+def shared_shingle_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their word pairs, and which of each group is kept."""
+    return minhash.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and digests of all runs and of the text without repeats."""
+    found = documents.select("doc_id", periodic.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), "collapsed",
+                         F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").alias("lines"))
+    return found.select("doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+                        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
