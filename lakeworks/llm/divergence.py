@@ -14,25 +14,26 @@ differences over the share that is compared with.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.graph import stored
 
-#: Runs of letters: everything but ASCII signs, digits and control characters.
-TERM = re.compile(rb"[A-Za-z\x80-\xFF]+")
+#: Bytes that belong to terms, which are runs of letters: everything but ASCII signs, digits and control characters.
+LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 #: Sources and terms in one block of the cube, on average.
 SOURCE_BLOCK = 24
 TERM_BLOCK = 8192
-#: Distinct terms that a task counts before it hands them on.
-HELD_TERMS = 300_000
-COUNTS = "lang string, source string, term string, n long, documents long"
+#: Bytes of text that are counted together, and rows that are handed on at a time.
+TOGETHER = 1 << 24
+HANDED_ON = 50_000
+COLUMNS = ["lang", "source", "term", "n", "documents"]
 
 DIVERGENCE_SQL = r"""
 WITH texts AS (
@@ -62,33 +63,63 @@ SELECT lang, source, part, item, value::BIGINT AS value, rank::INTEGER AS rank F
 """
 
 
+def count_terms(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Group, term, number of uses and number of texts that hold it, for all texts at once."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    letter = LETTER[data]
+    first = letter.copy()
+    first[1:] &= ~letter[:-1]
+    begins = offsets[:-1][np.diff(offsets) > 0]
+    first[begins] = letter[begins]  # a term never runs on into the next text
+    at = np.flatnonzero(first)
+    # Only letters are left in the buffer, so each term ends where the next one begins.
+    edges = np.append(np.cumsum(letter, dtype=np.int32)[at] - 1, np.count_nonzero(letter)).astype(np.int32)
+    found = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(edges), pa.py_buffer(LOWER[data[letter]])]).dictionary_encode()
+    kinds = max(1, len(found.dictionary))
+    held, uses = np.unique((np.searchsorted(offsets, at, "right") - 1) * kinds + found.indices.to_numpy(), return_counts=True)
+    own = groups[held // kinds] * kinds + held % kinds
+    order = np.argsort(own, kind="stable")
+    starts = np.flatnonzero(np.diff(own[order], prepend=-1))
+    own = own[order[starts]]
+    holders = np.diff(starts, append=len(order))
+    return own // kinds, found.dictionary.take(pa.array(own % kinds)), np.add.reduceat(uses[order], starts) if len(starts) else holders, holders
+
+
 def term_counts(documents: DataFrame) -> DataFrame:
     """Uses of each term and documents that hold it, by language and source, with one row without a term for each source.
 
     Null texts, languages and sources count as empty.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-
-        def handed_on() -> Iterator[pd.DataFrame]:
-            for (lang, source), (uses, holders) in found.items():
-                yield pd.DataFrame({"lang": lang, "source": source, "term": [None, *(t.decode("utf-8") for t in uses)],
-                                    "n": [0, *uses.values()], "documents": [0, *(holders[t] for t in uses)]})
-            found.clear()
-
+    def counted(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        own = pd.MultiIndex.from_arrays([rows["lang"].to_pandas(), rows["source"].to_pandas()])
+        groups, names = own.factorize()
+        langs, sources = (pa.array(names.get_level_values(i), pa.string()) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([langs, sources, pa.nulls(len(names), pa.string()), *[pa.array([0] * len(names), pa.int64())] * 2], COLUMNS)
+        group, terms, uses, holders = count_terms(rows["text"].chunk(0), groups)
+        for at in range(0, len(group), HANDED_ON):
+            part = slice(at, at + HANDED_ON)
+            yield pa.RecordBatch.from_arrays([langs.take(pa.array(group[part])), sources.take(pa.array(group[part])), terms[part],
+                                              pa.array(uses[part], pa.int64()), pa.array(holders[part], pa.int64())], COLUMNS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                uses, holders = found.setdefault((lang, source), (Counter(), Counter()))
-                terms = TERM.findall(text.encode("utf-8", "replace").lower())
-                uses.update(terms)
-                holders.update(set(terms))
-            if sum(len(uses) for uses, _ in found.values()) > HELD_TERMS:
-                yield from handed_on()
-        yield from handed_on()
+            if batch.num_rows:
+                held.append(batch)
+                size += batch.nbytes
+            if size >= TOGETHER:
+                yield from counted(held)
+                held, size = [], 0
+        if held:
+            yield from counted(held)
 
     texts = documents.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    return texts.mapInPandas(count, COUNTS).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    return (texts.mapInArrow(count, "lang string, source string, term string, n long, documents long")
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.graph import components, stored
 from lakeworks.llm.text import BLOCK, span_hashes, utf8, word_spans
+from lakeworks.session import run_dir
 
 #: With 32 bands of 4 minima, texts of similarity 0.8 miss each other with a chance of 5 in 100 million.
 BANDS, ROWS = 32, 4
@@ -83,9 +84,16 @@ def sketches(text: Column, size: int) -> Column:
 
 
 def shingle_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``node``, ``found`` (hashes of its shingles) of the documents in ``wanted``; an id with several texts has several rows."""
+    """``node``, ``found`` (hashes of its shingles) of the documents in ``wanted``; an id with several texts has several rows.
+
+    The ids are written first: Spark then knows how many they are, and moves
+    texts only if the ids are too many to send to every task.
+    """
+    spark = documents.sparkSession
+    path = f"{run_dir(spark, 'candidates')}/ids"
+    wanted.write.parquet(path)
     each = F.pandas_udf(lambda texts: texts.map(lambda t: shingles(t, size).view(np.int64)), "array<long>")
-    own = documents.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "leftsemi")
+    own = documents.select(F.col("doc_id").alias("node"), "text").join(spark.read.parquet(path), "node", "leftsemi")
     return own.select("node", each("text").alias("found")).where(F.size("found") > 0).dropDuplicates()
 
 
@@ -108,14 +116,12 @@ def agreement(one: Column, other: Column) -> Column:
     return F.pandas_udf(each, "double")(one, other)
 
 
-def alike(pairs: DataFrame, signatures: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def alike(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``node``, ``first``) whose sets are similar enough: signatures are compared first, then full sets."""
     ends = lambda rows, name: rows.select(*(F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in rows.columns))
     close = pairs.join(ends(signatures, "node"), "node").join(ends(signatures, "first"), "first")
     close = close.where(agreement(F.col("node_signature"), F.col("first_signature")) >= LEAST_AGREEMENT)
-    close = stored(close.select("node", "first").distinct())
-    sets = stored(shingle_sets(documents, close.select("node").union(close.select("first")).distinct(), size))
-    both = close.join(ends(sets, "node"), "node").join(ends(sets, "first"), "first")
+    both = close.select("node", "first").distinct().join(ends(sets, "node"), "node").join(ends(sets, "first"), "first")
     shared, sizes = overlap(F.col("node_found"), F.col("first_found")), F.size("node_found") + F.size("first_found")
     return both.where(shared * (100 + percent) >= sizes * percent).select("node", "first").distinct()
 
@@ -160,27 +166,29 @@ def near_duplicates(documents: DataFrame, size: int = 2, percent: int = 80) -> D
     """
     key = documents.schema["doc_id"].dataType.simpleString()
     rows = stored(documents.select("doc_id", sketches(F.col("text"), size).alias("sketch")).select("doc_id", "sketch.*"))
-    copies = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL")
-    rows_of = stored(rows.select("doc_id", "n", "digest").join(copies, "digest", "left")
+    copies = (rows.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest")
+              .agg(F.min("doc_id").alias("node"), F.min_by(F.struct("bands", "signature"), "doc_id").alias("first")))
+    copies = stored(copies.select("digest", "node", "first.*"))
+    rows_of = stored(rows.select("doc_id", "n", "digest").join(copies.select("digest", "node"), "digest", "left")
                      .select("doc_id", "n", F.coalesce("node", "doc_id").alias("node")))
-    firsts = stored(rows.join(copies, "digest").where("doc_id = node").dropDuplicates(["node", "digest"]).select("node", "bands", "signature"))
-    signatures = firsts.select("node", "signature")
+    signatures = copies.select("node", "signature")
 
-    held = firsts.select("node", F.explode("bands").alias("band")).distinct()
+    held = copies.select("node", F.explode("bands").alias("band"))
     entries = held.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("members"),
-                                       F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("mark")).where("members > 1")
+                                       F.bit_xor(F.xxhash64("node")).alias("mark")).where("members > 1")
     # Entries with the same members need one look.
     entries = entries.groupBy("first", "members", "mark").agg(F.min("band").alias("band")).drop("mark")
     members = stored(held.join(entries, "band").where("node <> first"))
-    found = stored(alike(members.select("node", "first").distinct(), signatures, documents, size, percent))
+    candidates = members.select("node").union(members.select("first")).distinct()
+    sets = stored(shingle_sets(documents, candidates, size))
+    found = stored(alike(members.select("node", "first").distinct(), signatures, sets, percent))
 
     labels = components(found)
     labelled = members.where("members > 2").join(labels, "node", "left").select("band", "node", F.coalesce("component", "node").alias("label"))
     parts = labelled.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
     largest = parts.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most")).where("most < all")
     open_members = stored(labelled.join(largest, "band"))
-    sets = shingle_sets(documents, open_members.select("node").distinct(), size).join(signatures, "node")
-    full = open_members.join(sets, "node")
+    full = open_members.join(sets, "node").join(signatures, "node")
     deal = lambda name, n, most: F.pmod(F.xxhash64(F.lit(name), "node"), F.floor(n / most) + 1).cast("int")
     every = lambda n, most: F.explode(F.sequence(F.lit(0), F.floor(n / most).cast("int")))
     few = F.col("all") - F.col("most")
