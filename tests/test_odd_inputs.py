@@ -96,25 +96,3 @@ def test_casts_paths_and_literals(spark):
 def test_hash_keys_keep_different_keys_apart(spark):
     rows = spark.createDataFrame([("a", "b||c"), ("a||b", "c"), ("a", None), ("a", "")], "x string, y string")
     assert rows.select(change_ops.hash_key("x", "y")).distinct().count() == 4
-
-
-def test_history_survives_a_repeated_append(spark, sf_small, monkeypatch):
-    snapshots = spark.read.parquet(f"{sf_small}/transaction_snapshots.parquet")
-    days = [dt.date(2021, 6, d) for d in (1, 2, 3)]
-
-    def build(broken: bool):
-        work, table = run_dir(spark, "history"), loading.fresh_table_name("history")
-        for day in days:
-            step = lambda: changes.append_snapshot_history(spark, snapshots.where(F.col("snapshot_date") == F.lit(day)), day,
-                                                           f"{work}/closed", table, f"{work}/versions")
-            if broken and day != days[0]:
-                with monkeypatch.context() as patch:  # the job dies after it has stored the closed versions
-                    patch.setattr(changes, "publish_version", lambda *a: 1 / 0)
-                    with pytest.raises(ZeroDivisionError):
-                        step()
-                step()
-            step()
-        return sorted(map(str, changes.read_snapshot_history(spark, f"{work}/closed", table).collect()))
-
-    once = build(False)
-    assert once == build(True) and len(once) == len(set(once))

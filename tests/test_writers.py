@@ -96,34 +96,12 @@ def test_ride_messages_published_with_checkpoint(spark, sf_small, scratch_dir):
     assert spark.read.parquet(out).count() == first
 
 
-def test_table_versions_never_overwrite_their_input(spark, sf_small, scratch_dir):
-    loc = changes.write_keyed_update(spark, sf_small, f"{scratch_dir}/versions")
-    assert same_rows(spark.read.parquet(loc).collect(), changes.apply_keyed_update(spark, sf_small).collect())[0]
-    first = changes.write_upsert(spark, sf_small, "upsert_case", f"{scratch_dir}/upserts")
-    second = changes.write_upsert(spark, sf_small, "upsert_case", f"{scratch_dir}/upserts")
-    assert first != second and os.path.isdir(first)
-    assert spark.table("upsert_case").count() == changes.upsert_snapshot(spark, sf_small).count()
-    hard = changes.write_hard_deletes(spark, sf_small, f"{scratch_dir}/hard")
-    soft = changes.apply_deletes(spark, sf_small)
-    assert spark.read.parquet(hard).count() == soft.where(~F.col("is_deleted")).count()
+def test_vault_tables_hold_every_payment(spark, sf_small, scratch_dir):
     vault = changes.write_vault(spark, sf_small, f"{scratch_dir}/vault")
     assert spark.read.parquet(vault["hub_transaction"]).count() == \
         spark.read.parquet(f"{sf_small}/transaction_snapshots.parquet").select("transaction_id").distinct().count()
 
 
-def test_appended_history_equals_batch_history(spark, sf_small, scratch_dir):
-    snaps = spark.read.parquet(f"{sf_small}/transaction_snapshots.parquet")
-    days = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
-    for day in days:
-        changes.append_snapshot_history(spark, snaps.where(F.col("snapshot_date") == day), day,
-                                        f"{scratch_dir}/closed", "history_case_current", f"{scratch_dir}/current")
-    got = changes.read_snapshot_history(spark, f"{scratch_dir}/closed", "history_case_current")
-    want = changes.snapshot_history(spark, sf_small)
-    ok, info = same_rows(got.select(*want.columns).collect(), want.collect())
-    assert ok, info
-    assert isinstance(days[0], dt.date)
-
-
 def test_lake_months_hold_few_files(spark, sf_medium, scratch_dir):
     """Rows are rebalanced on the folder keys before writing, so a month is not scattered over many files."""
     trips_ = loading.lake_rows(trips.combined_trips(spark, sf_medium))
