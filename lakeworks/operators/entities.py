@@ -112,5 +112,6 @@ def flatten_struct(df: DataFrame, col: str) -> DataFrame:
 
     field = df.schema[col].dataType
     others = [c for c in df.columns if c != col]
-    cols = [F.col(".".join([col] + p)).alias(".".join(p)) for p in leaves(field, [])]
+    quoted = lambda name: "`" + name.replace("`", "``") + "`"
+    cols = [F.col(".".join(map(quoted, [col, *p]))).alias(".".join(p)) for p in leaves(field, [])]
     return df.select(*others, *cols)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.operators import entities as ops
-from lakeworks.session import prepare
-from lakeworks.sources.files import read_table
+from lakeworks.operators.documents import field_catalog, flat_records
+from lakeworks.session import prepare, run_dir, setting
+from lakeworks.sources.files import folder_names, read_json_documents, read_table
 from lakeworks.sources.jdbc import jdbc_append
 
 
@@ -18,8 +19,6 @@ def characters(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_entities(spark: SparkSession, root: str) -> DataFrame:
     """The entity job: character, episode, location and appearance tables written; the characters read back."""
-    from lakeworks.session import run_dir
-
     paths = write_entities(spark, f"{root}/api_pages.parquet", run_dir(spark, "entities"))
     return spark.read.parquet(paths["characters"])
 
@@ -108,3 +107,22 @@ def video_categories(spark: SparkSession, root: str) -> DataFrame:
     """Regional video category items, one row each, nested fields flattened to dotted column names."""
     prepare(spark)
     return ops.video_categories(read_table(spark, root, "api_pages"))
+
+
+def catalog_documents(spark: SparkSession, folder: str, out: str, prefix: str) -> DataFrame:
+    """Turn folders of crawled JSON files into one catalog table each, and list every field found in them.
+
+    ``folder`` holds a folder ``endpoint=name`` for each kind of document, with
+    one document per file. Nothing need be known about their fields. The
+    records of an endpoint go to table ``prefix_name``, stored under ``out``.
+    """
+    prepare(spark)
+    texts = spark.read.option("wholetext", True).text(folder)
+    with setting(spark, "spark.sql.caseSensitive", "true"):  # names may differ by case alone
+        for name in folder_names(spark, folder):
+            if name.startswith("endpoint="):
+                schema = read_json_documents(spark, f"{folder}/{name}").schema
+                records = flat_records(spark.read.option("wholetext", True).text(f"{folder}/{name}"), "value", schema)
+                if records is not None:
+                    records.write.option("path", f"{out}/{name}").saveAsTable(f"{prefix}_{name.split('=', 1)[1]}")
+    return field_catalog(texts, "value", ["endpoint"])

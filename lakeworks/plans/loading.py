@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 from lakeworks.operators import trips as trip_ops
 from lakeworks.operators.cleaning import normalize_headers
 from lakeworks.operators.relational import rebalance_for_write
-from lakeworks.schemas import GREEN_TRIPS, YELLOW_TRIPS, ZONES
+from lakeworks.schemas import GREEN_TRIPS, HIRE_TRIPS, YELLOW_TRIPS, ZONES
 from lakeworks.session import prepare, run_dir, run_tag
 from lakeworks.sources import files
-from lakeworks.sources.sinks import warehouse_append
+from lakeworks.sources.sinks import warehouse_append, write_full_files
 from lakeworks.streaming.jobs import ingest_files
 
 
@@ -26,23 +26,30 @@ def times_as_text(df: DataFrame) -> DataFrame:
 
 def write_trip_csv(df: DataFrame, out: str, codec: str | None = None) -> str:
     """CSV with a header, columns in declared order, null as an empty field."""
-    (times_as_text(df).write.mode("overwrite").option("header", True).option("nullValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("compression", codec or "none").csv(out))
+    times_as_text(df).write.mode("overwrite").options(**files.EXACT_WRITE).option("compression", codec or "none").csv(out)
     return out
 
 
-def read_trip_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed read by position against ``schema``; unparsable cells become null."""
-    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-            .option("enforceSchema", True).option("nullValue", files.NO_TEXT).csv(path))
-
-
 def csv_typed_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Yellow trips written as CSV with a header, then read back against the declared schema."""
+    """Yellow trips written as CSV with a header, then read back against the declared schema.
+
+    The files are first read as text: a line that was split or lost would
+    show in the number of rows, and stops the job.
+    """
     prepare(spark)
-    out = write_trip_csv(files.read_table(spark, root, "yellow_trips", YELLOW_TRIPS), f"{run_dir(spark, 'trip-csv')}/yellow")
-    return read_trip_csv(spark, out, YELLOW_TRIPS)
+    trips = files.read_table(spark, root, "yellow_trips", YELLOW_TRIPS)
+    out = write_trip_csv(trips, f"{run_dir(spark, 'trip-csv')}/yellow")
+    check_text(spark, out, trips)
+    return files.read_csv_typed(spark, out, YELLOW_TRIPS)
+
+
+def check_text(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Stop unless the CSV files, read as text, have the columns and the number of rows that were written."""
+    written = rows.count()
+    text = files.read_csv_raw(spark, path)
+    found = (text.count(), len(text.columns)) if written else (0, len(rows.columns))
+    if found != (written, len(rows.columns)):
+        raise ValueError(f"{path} holds {found[0]} rows of {found[1]} columns, not {written} of {len(rows.columns)}")
 
 
 def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -111,6 +118,35 @@ FROM trips WHERE year(pickup_datetime) * 100 + month(pickup_datetime) BETWEEN 20
 """
 
 
+def write_hire_export(trips: DataFrame, out: str, rows: int = 25_000) -> DataFrame:
+    """For-hire trips as gzip CSV files of one pickup month and at most ``rows`` trips each.
+
+    Returns what the files hold: ``month``, ``trips`` and ``files``.
+    """
+    monthly = times_as_text(trips.withColumn("month", F.trunc("pickup_datetime", "month")))
+    write_full_files(monthly, out, "month", rows, {"compression": "gzip"})
+    written = read_hire_export(trips.sparkSession, out).select("month", "_metadata.file_path")
+    return written.groupBy("month").agg(F.count(F.lit(1)).alias("trips"), F.count_distinct("file_path").alias("files"))
+
+
+def read_hire_export(spark: SparkSession, path: str) -> DataFrame:
+    """The exported trips with their ``month``."""
+    schema = T.StructType([*HIRE_TRIPS.fields, T.StructField("month", T.DateType()), T.StructField("file", T.LongType())])
+    return files.read_csv_typed(spark, path, schema).drop("file")
+
+
+def export_hire_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Export for-hire trips to the lake for readers that take small CSV files, and report each month's files."""
+    prepare(spark)
+    return write_hire_export(files.read_table(spark, root, "hire_trips", HIRE_TRIPS), f"{run_dir(spark, 'hire-export')}/hire_trips")
+
+
+EXPORT_HIRE_TRIPS_SQL = """
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, COUNT(*) AS trips, CAST(ceil(COUNT(*) / 25000) AS BIGINT) AS files
+FROM hire_trips GROUP BY 1
+"""
+
+
 # --- trip loads ------------------------------------------------------------------
 
 def loadable_trips(spark: SparkSession, root: str) -> DataFrame:

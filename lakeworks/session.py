@@ -12,6 +12,8 @@ cluster shares as well.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +78,17 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/lakeworks/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that holds for what runs inside the ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_tag() -> str:
     """A short unique suffix for catalog names created by one run."""
     return uuid.uuid4().hex[:10]

@@ -11,6 +11,11 @@ from pyspark.sql import types as T
 # A null marker that no cell holds, so that quoted empty text and null stay apart.
 NO_TEXT = "\u0001"
 
+# CSV that keeps null apart from empty text, and quotes, line breaks and white space in cells as they are.
+EXACT_WRITE = {"header": True, "escape": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EXACT_READ = {"header": True, "escape": '"', "nullValue": NO_TEXT, "multiLine": True, "enforceSchema": True, "mode": "PERMISSIVE"}
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists; a store that can't be reached raises its error."""
@@ -37,31 +42,18 @@ def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def read_csv_raw(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """CSV with every column as text."""
-    return spark.read.option("header", header).csv(path)
+def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header and every column as text; a cell may span lines."""
+    return spark.read.options(**EXACT_READ).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-                   timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """CSV read by position against ``schema``; plain or gzip.
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV with a header read by position against ``schema``; plain or gzip.
 
-    Cells that do not parse become null (``PERMISSIVE``) instead of failing
-    the job. An empty file gives zero rows with the declared schema.
+    A cell that does not parse becomes null instead of failing the job, and
+    one that spans lines stays whole. An empty file gives zero rows.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .option("timestampNTZFormat", timestamp_format)
-        .option("timestampFormat", timestamp_format)
-        .option("nullValue", NO_TEXT)
-        .csv(path)
-    )
-
-
-read_csv_or_empty = read_csv_typed
+    return spark.read.schema(schema).options(**EXACT_READ).csv(path)
 
 
 def infer_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0,
@@ -79,7 +71,7 @@ def infer_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0,
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """One JSON document per file."""
+    """One JSON document per file; without ``schema``, it has the fields of all documents together."""
     reader = spark.read.option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
+
+from lakeworks.operators.relational import sequential_id
+from lakeworks.sources.files import EXACT_WRITE
 
 
 def write_parquet(df: DataFrame, uri: str, mode: str = "errorifexists", codec: str | None = None,
@@ -19,20 +22,19 @@ def write_parquet(df: DataFrame, uri: str, mode: str = "errorifexists", codec: s
     return uri
 
 
-def write_repartitioned(df: DataFrame, uri: str, n: int, mode: str = "overwrite", *keys: str) -> str:
-    """Spread output over ``n`` files (hash-partitioned on ``keys`` when given)."""
-    out = df.repartition(n, *keys) if keys else df.repartition(n)
-    out.write.mode(mode).parquet(uri)
-    return uri
-
+def write_full_files(df: DataFrame, uri: str, group: str, rows: int, options: dict | None = None) -> str:
+    """CSV files of one ``group`` value each and at most ``rows`` rows; all files of a group but one are full.
 
-def write_chunked(df: DataFrame, uri: str, fmt: str = "parquet", rows: int = 50_000,
-                  codec: str = "gzip", mode: str = "overwrite") -> str:
-    """Files of at most ``rows`` rows each, compressed."""
-    writer = df.write.mode(mode).format(fmt).option("maxRecordsPerFile", rows).option("compression", codec)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(uri)
+    The files of a group lie in a folder ``group=value``. Rows are numbered
+    group after group and dealt to files by number, so a large group is
+    written by many tasks.
+    """
+    numbered = sequential_id(df, [group], "_row")
+    starts = numbered.groupBy(F.col(group).alias("_group")).agg(F.min("_row").alias("_start"))
+    dealt = numbered.join(starts, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
+    dealt = dealt.withColumn("file", F.floor((F.col("_row") - F.col("_start")) / rows))
+    (dealt.drop("_row", "_start").repartition(group, "file").write.partitionBy(group, "file")
+     .options(**EXACT_WRITE).options(**(options or {})).csv(uri))
     return uri
 
 
@@ -48,13 +50,9 @@ def write_csv(df: DataFrame, uri: str, columns: list[str] | None = None, single_
         out = out.coalesce(1)
     writer = (
         out.write.mode(mode)
-        .option("header", True)
+        .options(**EXACT_WRITE)
         .option("timestampFormat", timestamp_format)
         .option("timestampNTZFormat", timestamp_format)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
     )
     if codec:
         writer = writer.option("compression", codec)

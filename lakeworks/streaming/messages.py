@@ -105,10 +105,12 @@ def encode_delimited(df: DataFrame, values: Sequence[str], key: str | None = Non
     return df.select(key_col.alias("key"), F.concat_ws(sep, *fields).alias("value"))
 
 
-def encode_json(df: DataFrame, values: Sequence[str] | dict[str, str], key: str | None = None) -> DataFrame:
-    """Rows to JSON objects (nulls written as null), with an optional scalar key.
+def encode_json(df: DataFrame, values: Sequence[str] | dict[str, str], key: str | Sequence[str] | None = None,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Rows to JSON objects (nulls written as null); columns in ``keep`` stay beside them.
 
-    ``values`` maps output names to columns, or lists columns to keep their names.
+    ``values`` maps output names to columns, or lists columns to keep their
+    names. The key is one column as text, a JSON object of several, or null.
     """
     names = values if isinstance(values, dict) else {c: c for c in values}
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -116,8 +118,11 @@ def encode_json(df: DataFrame, values: Sequence[str] | dict[str, str], key: str
         (_text(F.col(src), types[src]) if isinstance(types[src], (T.TimestampType, T.TimestampNTZType))
          else F.col(src)).alias(dst) for dst, src in names.items()
     ])
-    key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    return df.select(key_col.alias("key"), F.to_json(struct, {"ignoreNullFields": "false"}).alias("value"))
+    if key is None or isinstance(key, str):
+        key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    else:
+        key_col = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
+    return df.select(*keep, key_col.alias("key"), F.to_json(struct, {"ignoreNullFields": "false"}).alias("value"))
 
 
 # --- price bars --------------------------------------------------------------
@@ -154,6 +159,17 @@ def object_event_paths(messages: DataFrame) -> DataFrame:
 
 # --- change events -----------------------------------------------------------
 
+def row_to_image(row: Column) -> Column:
+    """A payments row as it travels in a change message: times as microseconds, the amount as text."""
+    def sent(f: T.StructField) -> Column:
+        value = row.getField(f.name)
+        if isinstance(f.dataType, T.TimestampNTZType):
+            return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), value)
+        return value.cast("string") if isinstance(f.dataType, T.DecimalType) else value
+
+    return F.when(row.isNotNull(), F.struct(*[sent(f).alias(f.name) for f in TRANSACTION.fields]))
+
+
 def image_to_row(image: Column) -> Column:
     """A change message's row image as a payments row: microsecond times and text amounts typed."""
     fields = []

@@ -6,11 +6,13 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.operators import bars as bar_ops, publishing, quality
 from lakeworks.plans import bars, loading, publish, streams, trips
 from lakeworks.schemas import BROKER_MESSAGES, YELLOW_TRIPS
+from lakeworks.sources import files
 from lakeworks.streaming import jobs
 
 
@@ -129,23 +131,33 @@ def test_csv_round_trip_odd_inputs(spark, scratch_dir):
     schema = "a int, t timestamp_ntz, s string, d double"
     os.makedirs(f"{scratch_dir}/empty")
     open(f"{scratch_dir}/empty/part.csv", "w").close()
-    empty = loading.read_trip_csv(spark, f"{scratch_dir}/empty", spark.createDataFrame([], schema).schema)
+    empty = files.read_csv_typed(spark, f"{scratch_dir}/empty", spark.createDataFrame([], schema).schema)
     assert empty.count() == 0 and empty.columns == ["a", "t", "s", "d"]
     with open(f"{scratch_dir}/bad.csv", "w") as fh:
         fh.write("a,t,s,d\nx,2020-01-01 00:00:00,ok,1.5\n2,not a time,,oops\n3,2020-01-01 00:00:00.25,\"\",2\n")
-    rows = loading.read_trip_csv(spark, f"{scratch_dir}/bad.csv", spark.createDataFrame([], schema).schema).collect()
+    rows = files.read_csv_typed(spark, f"{scratch_dir}/bad.csv", spark.createDataFrame([], schema).schema).collect()
     assert rows[0].a is None and rows[0].s == "ok"
     assert rows[1].t is None and rows[1].d is None and rows[1].s is None
     assert rows[2].t == dt.datetime(2020, 1, 1, 0, 0, 0, 250000)
     df = spark.createDataFrame([(1, dt.datetime(2020, 1, 1, 1, 2, 3), None, 0.1)], schema)
     loading.write_trip_csv(df, f"{scratch_dir}/gz", codec="gzip")
     assert any(f.endswith(".gz") for f in os.listdir(f"{scratch_dir}/gz"))
-    assert [tuple(r) for r in loading.read_trip_csv(spark, f"{scratch_dir}/gz", df.schema).collect()] == \
+    assert [tuple(r) for r in files.read_csv_typed(spark, f"{scratch_dir}/gz", df.schema).collect()] == \
         [tuple(r) for r in df.collect()]
     text = spark.read.option("header", True).csv(f"{scratch_dir}/gz")
     assert text.count() == 1 and len(text.columns) == 4
 
 
+def test_csv_cells_keep_line_breaks_quotes_and_white_space(spark, scratch_dir):
+    texts = ["a\nb", "a\r\nb", "a\rb", "\r", 'say "x"', '"', "\\", 'end\\"', ", ,", " lead and trail ", "", None, "#", "\t", "é\u2028"]
+    rows = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "n int, first string, last string")
+    loading.write_trip_csv(rows, f"{scratch_dir}/csv")
+    loading.check_text(spark, f"{scratch_dir}/csv", rows)
+    assert sorted(map(tuple, files.read_csv_typed(spark, f"{scratch_dir}/csv", rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+    with pytest.raises(ValueError):
+        loading.check_text(spark, f"{scratch_dir}/csv", rows.limit(3))
+
+
 def test_schema_inference_report(spark, sf_small, scratch_dir):
     green = spark.read.parquet(f"{sf_small}/green_trips.parquet")
     path = loading.write_trip_csv(green, f"{scratch_dir}/green")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import changes as change_ops, keyed
 from lakeworks.plans import changes
-from lakeworks.schemas import BROKER_MESSAGES, TRANSACTION_COLUMNS
+from lakeworks.schemas import BROKER_MESSAGES, CHANGE_ENVELOPE, TRANSACTION_COLUMNS
 from lakeworks.streaming import jobs
+from lakeworks.streaming.messages import image_to_row
 from tests.conftest import same_rows
 
 
@@ -102,3 +103,14 @@ def test_replay_goes_on_where_it_stopped(spark, scratch_dir):
     assert now() == {"a": "9.00", "b": "3.00"}
     assert arrive_and_apply(change(7, "c", "c", "5.00")) == 1
     assert now() == {"a": "9.00", "b": "3.00", "c": "5.00"}
+
+
+def test_published_differences_lead_to_the_latest_snapshot(spark, sf_small):
+    """The messages are read as the change topic is, and applied day by day."""
+    messages = changes.publish_snapshot_changes(spark, sf_small)
+    assert {tuple(json.loads(r.key)) for r in messages.collect()} == {("transaction_id",)}
+    events = messages.select(F.from_json("value", CHANGE_ENVELOPE).alias("e"), F.datediff("snapshot_date", F.lit("2021-01-01")).alias("lsn"), "transaction_id", "op")
+    events = events.select("lsn", "transaction_id", "op", image_to_row(F.col("e.after")).alias("after"))
+    snapshots = spark.read.parquet(f"{sf_small}/transaction_snapshots.parquet")
+    latest = snapshots.where(F.col("snapshot_date") == F.lit(snapshots.agg(F.max("snapshot_date")).first()[0])).select(*TRANSACTION_COLUMNS)
+    assert rows_of(change_ops.current_state(events)) == rows_of(latest)

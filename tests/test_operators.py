@@ -190,10 +190,11 @@ def test_upsert_and_deletes(spark):
 
 
 def test_capture_changes_ignores_identical_rows(spark):
-    old = spark.createDataFrame([("a", 1, None), ("b", 2, "x"), ("c", 3, None)], "k string, v int, w string")
-    new = spark.createDataFrame([("a", 1, None), ("b", 5, "x"), ("d", 4, None)], "k string, v int, w string")
-    got = sorted((r.k, r.op) for r in changes.capture_changes(old, new, "k").collect())
-    assert got == [("b", "u"), ("c", "d"), ("d", "c")]
+    days = {1: [("a", 1, None), ("b", 2, "x"), ("c", 3, None)], 2: [("a", 1, None), ("b", 5, "X"), ("d", 4, None)], 4: [("a", 1, ""), ("b", 5, "X"), ("c", 3, None)]}
+    snaps = spark.createDataFrame([(d, *r) for d, rows in days.items() for r in rows], "day int, k string, v int, w string")
+    got = sorted((r.day, r.k, r.op, r.changed_columns) for r in changes.capture_changes(snaps, "k", "day").collect())
+    assert got == [(1, "a", "c", None), (1, "b", "c", None), (1, "c", "c", None), (2, "b", "u", ["v", "w"]), (2, "c", "d", None), (2, "d", "c", None),
+                   (4, "a", "u", ["w"]), (4, "c", "c", None), (4, "d", "d", None)]
 
 
 def test_split_vault_hashes_are_stable(spark):
