@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
@@ -175,9 +177,27 @@ def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) ->
     return df.select(*out)
 
 
-def apply_in_batches(df: DataFrame, fn, schema) -> DataFrame:
-    """Run a user function over each partition's rows as pandas batches (Arrow transfer)."""
-    return df.mapInPandas(fn, schema)
+_LOADED: dict[str, object] = {}
+
+
+def apply_in_batches(df: DataFrame, load: Callable[[], object], apply: Callable[[object, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``apply(model, batch)`` for all rows in pandas batches, with the model that ``load()`` returns.
+
+    A model is loaded once in each worker process, however many batches and
+    tasks the process handles, and stays until another one is wanted.
+    """
+    name = uuid.uuid4().hex
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from lakeworks.operators import relational  # the module of this process, which outlives the task
+
+        if name not in relational._LOADED:
+            relational._LOADED.clear()
+            relational._LOADED[name] = load()
+        for batch in batches:
+            yield apply(relational._LOADED[name], batch)
+
+    return df.mapInPandas(run, schema)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "table", location: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from lakeworks.functions.time import truncate
 from lakeworks.operators import trips as ops
 from lakeworks.operators.relational import group_minimum as attach_group_minimum
 from lakeworks.session import prepare
-from lakeworks.sources.files import read_table
+from lakeworks.sources.files import path_exists, read_table
 
 
 def _green(spark: SparkSession, root: str) -> DataFrame:
@@ -439,6 +439,23 @@ def predict_trip_duration(spark: SparkSession, root: str, model_path: str | None
     return predict_durations(_yellow(spark, root), model_path=path)
 
 
+def unusual_fares(spark: SparkSession, root: str, since: str = "2021-07-01 00:00:00", model: str | None = None) -> DataFrame:
+    """Yellow trips from ``since`` on, with those flagged that were charged far above or below what such a trip usually costs.
+
+    The usual charges are learned from earlier trips and saved. With the
+    folder of a saved ``model``, trips are judged without learning again.
+    """
+    from lakeworks.operators.fares import fit_fares, judge_fares
+    from lakeworks.session import run_dir
+
+    prepare(spark)
+    start = F.lit(since).cast("timestamp_ntz")
+    folder = model or f"{run_dir(spark, 'fare-model')}/model"
+    if not path_exists(spark, f"{folder}/limit/_SUCCESS"):
+        fit_fares(_yellow(spark, root).where((F.col("tpep_pickup_datetime") < start) & (F.col("total_amount") > 0)), folder)
+    return judge_fares(_yellow(spark, root).where(F.col("tpep_pickup_datetime") >= start), folder)
+
+
 def write_star_schema(spark: SparkSession, yellow_path: str, out_dir: str) -> dict[str, str]:
     """Write the fact table (every yellow trip, unchanged) and one table per dimension."""
     prepare(spark)

@@ -8,6 +8,7 @@ from lakeworks.plans import bars, changes, cleaning, customers, entities, loadin
 from tests.conftest import same_rows
 
 CASES = [
+    (loading.export_hire_trips, loading.EXPORT_HIRE_TRIPS_SQL),
     (trips.yearly_trip_change, trips.YEARLY_TRIP_CHANGE_SQL),
     (cleaning.mobile_performance, cleaning.MOBILE_PERFORMANCE_SQL),
     (customers.customer_revenue, customers.CUSTOMER_REVENUE_SQL),
