@@ -26,8 +26,12 @@ astronomy-club birdwatch wildlife-trust forest-care green-energy solar-power hea
 nurse-training law-journal parliament tax-office city-council fire-brigade police-report job-centre software-docs
 python-guide linux-help code-review data-tables web-standards hardware-test chess-club football-news tennis-court
 swim-team running-group family-tree old-maps furniture-shop shoe-store flower-market farmers-market coffee-house
-tea-room hotel-guide camping-site car-repair insurance-info bank-branch the-other there-then thorn-theory ether-tone
-nation-station stone-thrush whither-hence andover-inner wherry-thames readable-shore lytham-stead
+tea-room hotel-guide camping-site car-repair insurance-info bank-branch london berlin madrid vienna oslo lisbon
+warsaw dublin athens helsinki zurich bristol hamburg valencia lyon anderson bennett carter douglas ellison fletcher
+gardner hudson jefferson keller lambert morrison nelson owens peterson quinn richards sullivan thompson underwood
+vaughan whitfield yorke oak-tree willow maple juniper heather lavender copper silver marble granite lantern anchor
+compass kettle blanket ladder hammer window pencil saddle thunder meadow island valley northern southern western
+eastern morning winter summer autumn brothers partners studio workshop collective
 """.split()
 ENDINGS = ("example.com", "example.org", "example.net", "com", "org", "net", "de")
 SUBDOMAINS = ("", "www.", "m.", "blog.", "")

@@ -15,6 +15,8 @@ one bit of both. That finds the same links, one row per fingerprint and point.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -93,16 +95,31 @@ def links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     return found.where("neighbour IS NOT NULL").select("node", "neighbour").union(met)
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id`` of every document.
+def near_duplicates(documents: DataFrame, shingle: int = 3, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns in ``keep``, ``print``, ``component_id`` and ``group`` of every row.
+
+    Fingerprints at most two bits apart are linked; ``group`` is the smallest
+    fingerprint that links can reach, and ``component_id`` the smallest
+    ``doc_id`` among the rows of the group, or null if none has one. An id
+    that stands for several texts can thus be in several groups, and joins none
+    of them.
+    """
+    rows = stored(documents.select("doc_id", *keep, fingerprints(F.col("text"), shingle).alias("print")))
+    prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("least")))
+    joined = components(links(prints.select("print", F.col("print").alias("node"))))
+    grouped = stored(prints.join(joined, F.col("print") == F.col("node"), "left").select("print", "least", F.coalesce("component", "print").alias("group")))
+    named = grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group")
+    return rows.join(named, "print", "left").select("doc_id", *keep, "print", "component_id", "group")
+
+
+def one_of_each(documents: DataFrame, shingle: int = 3) -> DataFrame:
+    """The documents without near copies: of each group one row stays, that with the smallest id, null last.
 
-    ``component_id`` is the smallest ``doc_id`` that can be reached over
-    fingerprints at most two bits apart, the document's own included.
-    Documents without an id get a fingerprint and the component of equal or
-    near fingerprints with an id, else null.
+    Different texts under one id are different documents.
     """
-    rows = stored(documents.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")))
-    prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"))
-    joined = components(links(prints))
-    named = prints.join(joined, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
-    return rows.join(named, "print", "left").select("doc_id", "print", "component_id")
+    marked = documents.withColumn("_digest", F.xxhash64("text"))
+    found = near_duplicates(marked, shingle, ["_digest"])
+    first = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_digest")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first._digest").alias("_first"))
+    chosen = marked.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_first")), "leftsemi")
+    return chosen.dropDuplicates(["doc_id", "_digest"]).drop("_digest")

@@ -56,6 +56,23 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.margin(terms(text, self.bits)), -500, 500))))
 
 
+def without_copies(found: list[np.ndarray], labels: list[int], most: float = 0.8) -> list[tuple[np.ndarray, int]]:
+    """The examples without those that share over ``most`` of their terms with an earlier one of the same label.
+
+    Only texts with the same three smallest buckets are compared, as near
+    copies mostly have; others stay.
+    """
+    kept: dict[tuple, list[np.ndarray]] = {}
+    out = []
+    for own, label in zip(found, labels):
+        like = kept.setdefault((label, *own[:3]), [])
+        shared = (len(np.intersect1d(own, other, assume_unique=True)) for other in like)
+        if not any(n >= most * (len(own) + len(other) - n) for n, other in zip(shared, like)):
+            like.append(own)
+            out.append((own, label))
+    return out
+
+
 def telling(found: list[np.ndarray], labels: list[int], bits: int, least: float) -> np.ndarray:
     """Buckets whose document shares under the two labels differ by ``least`` standard errors."""
     hits = [np.bincount(np.concatenate([f for f, y in zip(found, labels) if y == label]), minlength=1 << bits)
@@ -71,13 +88,13 @@ def fit(found: list[np.ndarray], labels: list[int], bits: int = 18, width: int =
     """Logistic loss by adaptive gradient steps over the terms that tell the labels apart.
 
     All other terms stay at zero, so a long harmless text does not add up
-    noise. Near copies, which share their smallest buckets, count once.
+    noise. Near copies count once.
     Without examples, or with one label only, the score is the share of
     positive labels smoothed towards one half.
     """
     rng = np.random.default_rng(seed)
-    once = {(y, *f[:3]): (f, y) for f, y in zip(found, labels)}
-    found, labels = [f for f, _ in once.values()], [y for _, y in once.values()]
+    once = without_copies(found, labels)
+    found, labels = [f for f, _ in once], [y for _, y in once]
     positive = (sum(labels) + 0.5) / (len(labels) + 1)
     model = FactorizationMachine(bits, float(np.log(positive / (1 - positive))), np.zeros(1 << bits),
                                  rng.normal(0, 0.01, (1 << bits, width)))

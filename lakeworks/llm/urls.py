@@ -52,10 +52,11 @@ def grams(host: Column, path: Column, sizes: tuple[int, ...] = (2, 3, 4)) -> Col
     return F.concat(*_grams(host, "h", sizes), *_grams(path, "p", sizes))
 
 
-def train(labelled: DataFrame, buckets: int = 1 << 14) -> PipelineModel | str:
+def train(labelled: DataFrame, buckets: int = 1 << 14, sure: float = 0.75) -> PipelineModel | str:
     """Learn from ``host``, ``path`` and ``verdict`` (allow or block).
 
-    With one verdict only, that verdict is the model; with no rows it is
+    A URL is blocked only if the model gives that a probability of ``sure``,
+    so a host of unknown syllables is let through. With one verdict only, that verdict is the model; with no rows it is
     ``allow``.
     """
     rows = labelled.where("verdict IS NOT NULL").select(grams(F.col("host"), F.col("path")).alias("grams"),
@@ -64,7 +65,7 @@ def train(labelled: DataFrame, buckets: int = 1 << 14) -> PipelineModel | str:
     if len(kinds) < 2:
         return "block" if kinds == [0.0] else "allow"
     hashing = HashingTF(inputCol="grams", outputCol="hashed", numFeatures=buckets, binary=True)
-    return Pipeline(stages=[hashing, LogisticRegression(featuresCol="hashed", maxIter=20, regParam=0.01)]).fit(rows)
+    return Pipeline(stages=[hashing, LogisticRegression(featuresCol="hashed", maxIter=20, regParam=0.01, threshold=1 - sure)]).fit(rows)
 
 
 def judge(pages: DataFrame, rules: Mapping[str, str], model: PipelineModel | str) -> DataFrame:
@@ -80,8 +81,3 @@ def judge(pages: DataFrame, rules: Mapping[str, str], model: PipelineModel | str
     for rule, verdict in rules.items():
         decided = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(decided)
     return found.select("page_id", "host", "path", "rule", F.coalesce(decided, learned).alias("verdict"))
-
-
-def ruled(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """``page_id``, ``host``, ``path`` and ``verdict`` of the pages that a rule decides: labelled URLs to learn from."""
-    return judge(pages, rules, "allow").where("rule IS NOT NULL")

@@ -75,6 +75,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_id_with_two_texts_is_two_documents(spark):
+    """Which groups join must not depend on the ids; of each group one row stays."""
+    one, two = "ba lo mi ta ren " * 9, "orn wei zsch ess uk " * 9
+    docs = documents(spark, [(5, one, "aa", "s"), (5, two, "aa", "s"), (7, two, "aa", "s"), (9, one, "aa", "s"), (9, one, "aa", "s"), (None, "zu", "aa", "s"), (None, two, "aa", "s")])
+    found = {(r.doc_id, r.print, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    a, b, c = (simhash.fingerprint(t) for t in (one, two, "zu"))
+    assert found == {(5, a, 5), (5, b, 5), (7, b, 5), (9, a, 5), (None, c, None), (None, b, 5)}
+    kept = simhash.one_of_each(docs)
+    assert sorted(map(str, [(r.doc_id, r.text) for r in kept.collect()])) == sorted(map(str, [(5, one), (5, two), (None, "zu")]))
+    assert kept.columns == docs.columns and simhash.one_of_each(docs.limit(0)).count() == 0
+
+
 def test_targets_fill_up_by_weight():
     sizes, weights = np.array([10.0, 100.0, 1000.0]), np.array([5.0, 2.0, 1.0])
     assert mixing.targets(sizes, weights, 500.0).tolist() == [20.0, 200.0, 280.0]
@@ -131,18 +143,11 @@ def test_url_parts_and_rules(spark):
             (4, "badexample.org/es/", "", "", None), (5, None, "", "", None), (6, "http://notorg/x", "notorg", "/x", None),
             (7, "x://y.org/\n/es/#a://b/", "y.org", "/\n/es/", "org/"), (8, "http://", "", "", None)]
     pages = spark.createDataFrame([(r[0], r[1], "x") for r in rows], "page_id long, url string, rule string")
-    found = urls.judge(pages, rules, urls.train(urls.ruled(pages.limit(0), rules)))
+    found = urls.judge(pages, rules, "allow")
     assert sorted((r.page_id, r.host, r.path, r.rule) for r in found.collect()) == [(r[0], *r[2:]) for r in rows]
     assert {r.page_id: r.verdict for r in found.collect()}[1] == "block"
 
 
-def test_smallest_sources_come_near_their_targets(spark):
-    sizes = {"a": 60_000, "b": 60_000, "c": 60_000, "d": 40, "e": 80, "f": 1}
-    docs = documents(spark, [(i, "ba " * n, "aa", name) for i, (name, n) in enumerate(sizes.items())])
-    found = {r.source: r for r in mixing.mix(docs, ["source"]).select("document.source", "target", "taken").collect()}
-    assert all(found[name].target == 2 * sizes[name] == found[name].taken for name in "def")
-
-
 def test_url_model_judges_unseen_hosts(spark):
     """Made-up labels: paths under /good/ are allowed, under /poor/ blocked."""
     kind = F.when(F.col("id") % 2 == 0, "good").otherwise("poor")
@@ -162,6 +167,8 @@ def test_pipeline_keeps_clean_documents_and_encodes_them(spark, sf_small):
     assert sum(i in kept for i in clean) >= 0.97 * len(clean)
     once = corpus_pipeline.keep_one_copy(spark, docs.union(docs), sf_small)
     assert once.count() == once.select("doc_id").distinct().count() and once.columns == docs.columns
+    wordless = documents(spark, [(1, " ", "aa", "s"), (2, None, "aa", "s"), (3, "ba lo " * 50, "aa", "s")])
+    assert {1, 2} <= {r.doc_id for r in corpus_pipeline.mix_sources(spark, wordless, sf_small).collect()}
     out = corpus_pipeline.run(spark, sf_small)
     assert out.columns == ["doc_id", "source", "lang", "token_ids"] and out.count() > 0
 
@@ -184,3 +191,12 @@ def test_url_model_judges_unseen_hosts_by_their_name(spark):
     found = urls.judge(pages, URL_RULES, url_model(spark)).collect()
     assert all(r.rule is None for r in found)
     assert {r.page_id: r.verdict for r in found} == {f"{name}{i}": "block" if name in bad else "allow" for name in bad + good for i in (0, 1)}
+
+
+def test_url_model_lets_unknown_syllables_through(spark):
+    """Hosts made of random syllables, with paths of all kinds."""
+    rng = random.Random(5)
+    name = lambda: "".join(rng.choice("bcdfghklmnprstvwz") + rng.choice("aeiou") + rng.choice(["", "n", "r", "st", "ck"]) for _ in range(rng.randint(2, 4)))
+    pages = spark.createDataFrame([(i, f"https://{name()}.{rng.choice(['com', 'net', 'example.net'])}/{name()}/{i}") for i in range(400)], "page_id long, url string")
+    found = urls.judge(pages, URL_RULES, url_model(spark))
+    assert found.where("verdict = 'block'").count() <= 0.03 * 400

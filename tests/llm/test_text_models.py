@@ -71,6 +71,15 @@ def test_toxicity_learns_pairs_that_single_words_miss():
     assert both > 0
 
 
+def test_only_near_copies_are_left_out_of_training():
+    common = [1, 2, 3]
+    texts = [np.array(common + list(range(10 * i, 10 * i + 9))) for i in range(1, 40)]
+    copies = [np.append(t[:-1], 5000) for t in texts]
+    kept = toxicity.without_copies(texts + copies + texts, [1] * 117)
+    assert [t.tolist() for t, _ in kept] == [t.tolist() for t in texts]
+    assert len(toxicity.without_copies(texts + texts, [0] * 39 + [1] * 39)) == 78
+
+
 def test_toxicity_of_unseen_texts_and_odd_rows(spark):
     """The made-up word "grumble" stands in for an insult."""
     rng = random.Random(2)
