@@ -38,22 +38,21 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once; documents without an id stay."""
+    """Keep the document with the smallest id of each group of near copies; different texts under one id are different documents."""
     few_at_a_time(spark)
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(kept, "doc_id", "leftsemi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.where("doc_id IS NULL"))
+    return simhash.one_of_each(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop whole documents so that each source comes near its target number of words.
 
     A document of which the mix takes one and a half times its words comes
-    once or twice, by a hash of its id.
+    once or twice, by a hash of its id. Documents without words, which no mix
+    can weigh, stay as they are.
     """
     mixed = mixing.mix(docs, docs.columns)
     ticket = F.pmod(F.xxhash64(F.lit("copies"), F.col("document.doc_id")), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + ticket).cast("int")
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + ticket).cast("int"))
     return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select("document.*")
 
 
