@@ -1,10 +1,12 @@
 """Log probabilities of texts under a hashed maximum-entropy language model.
 
 The chance of a word is the chance of its class given the words before it,
-times its share of the class. Classes are formed by word endings. The class
-softmax takes hashed features of the context: the word before, the one before
-that with a gap, and pairs of classes, next to each other and further back. A
-word's share of its class is its count over all training texts.
+times its share of the class. Classes are formed by word endings, and chosen
+in two steps: one of eight groups, then one of the eight classes in it, so a
+word costs 16 outputs instead of 64. Each step is a softmax over hashed
+features of the context: the word before, the one before that with a gap, and
+pairs of classes, next to each other and further back. A word's share of its
+class is its count over all training texts.
 
 Words are 64-bit hashes whose lowest bits hold the class. Texts are scored in
 parts: each part's distinct words are counted once, joined with the counts of
@@ -24,15 +26,21 @@ from pyspark.sql import functions as F
 from lakeworks.llm.text import span_hashes, utf8, word_spans
 from lakeworks.session import run_dir
 
-CLASSES = 64
+#: Groups of classes, and classes in each.
+GROUPS = 8
+CLASSES = GROUPS * GROUPS
+#: Rows that a context has in the weight table: one to choose the group, and one for each group to choose the class.
+STEPS = GROUPS + 1
 END = np.uint64(CLASSES - 1)
 FEATURES = 4
-#: The feature table has 2**BITS rows up to TABLE_WORDS training words, and twice as many for each four times the words.
+#: There are 2**BITS contexts up to TABLE_WORDS training words, and twice as many for each four times the words.
 BITS = 13
 TABLE_WORDS = 1 << 22
-#: Rows of the feature table that one task averages.
-BLOCK_ROWS = 1 << 10
+#: Rows of the weight table that one task averages.
+BLOCK_ROWS = STEPS << 10
 BATCH = 4096
+#: Squared slope that a row starts with: one sighting of a context moves its odds a little, not all the way.
+FIRST = 4.0
 #: Bound of a weight, so that the odds of any context stay within single precision.
 MOST = 20
 PART_BYTES = 8 << 20
@@ -53,49 +61,63 @@ def classes(words: np.ndarray) -> np.ndarray:
 
 
 def table_bits(words: int) -> int:
-    """Bits of a feature row's number, for so many training words."""
+    """Bits of a context's number, for so many training words."""
     return BITS + max(0, int(np.ceil(np.log2(max(1, words) / TABLE_WORDS) / 2)))
 
 
 def contexts(words: np.ndarray, rows: int) -> np.ndarray:
-    """Feature rows of each position of one text, among ``rows`` (a power of two): n-gram and skip features, hashed."""
+    """Contexts of each position of one text, among ``rows`` (a power of two): n-gram and skip features, hashed."""
     before = np.concatenate([np.full(4, END, np.uint64), words])
     last, second, third, fourth = (before[4 - back : 4 - back + len(words)] for back in (1, 2, 3, 4))
     pair = lambda a, b: (a & END) * np.uint64(CLASSES) + (b & END) + np.uint64(1)
     return np.stack([last, second, pair(last, second), pair(third, fourth)], axis=1) * SALTS >> np.uint64(65 - rows.bit_length())
 
 
-def class_odds(weights: np.ndarray, bias: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Logarithms of the classes' unscaled odds, one row per row of ``found``."""
-    odds = weights[found[:, 0]]
-    for feature in range(1, FEATURES):
-        odds += weights[found[:, feature]]
-    odds += bias
-    return odds
+def choices(words: np.ndarray, table_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices of group and class for each word of a text: their rows in the weight table, the step, and the outcome."""
+    base = contexts(words, table_rows // STEPS).astype(np.int64) * STEPS
+    group, member = np.divmod(classes(words), GROUPS)
+    return np.concatenate([base, base + 1 + group[:, None]]), np.concatenate([0 * group, 1 + group]), np.concatenate([group, member])
+
+
+def step_bias(totals: np.ndarray) -> np.ndarray:
+    """Logarithms of each group's share of all words, then of each class's share of its group."""
+    share = ((totals + 0.5) / (totals.sum() + 0.5 * CLASSES)).reshape(GROUPS, GROUPS)
+    whole = share.sum(axis=1)
+    return np.log(np.vstack([whole, share / whole[:, None]])).astype(np.float32)
+
+
+def odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Logarithms of the outcomes' unscaled odds, one row for each choice."""
+    out = bias[steps]
+    for feature in range(FEATURES):
+        out += weights[rows[:, feature]]
+    return out
 
 
 def class_scores(weights: np.ndarray, bias: np.ndarray, words: np.ndarray) -> float:
     """Log10 probability of the classes of one text's words, a small batch at a time."""
-    found, kinds, total = contexts(words, len(weights)).astype(np.int64), classes(words), 0.0
-    for at in range(0, len(words), BATCH // 4):
-        odds = class_odds(weights, bias, found[at : at + BATCH // 4])
-        own = odds[np.arange(len(odds)), kinds[at : at + BATCH // 4]]
-        np.exp(odds, out=odds)
-        total += float((own - np.log(odds.sum(axis=1))).sum())
+    total = 0.0
+    rows, steps, outcomes = choices(words, len(weights))
+    for at in range(0, len(rows), BATCH):
+        found = odds(weights, bias, rows[at : at + BATCH], steps[at : at + BATCH])
+        own = found[np.arange(len(found)), outcomes[at : at + BATCH]]
+        total += float((own - np.log(np.exp(found).sum(axis=1))).sum())
     return total / np.log(10)
 
 
-def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, words: list[np.ndarray], rate: float = 0.5) -> None:
+def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, words: list[np.ndarray], rate: float = 0.25) -> None:
     """One pass of adaptive gradient steps over some texts, in place."""
-    found = np.concatenate([contexts(w, len(weights)) for w in words]).astype(np.int64)
-    wanted = classes(np.concatenate(words))
-    for at in range(0, len(wanted), BATCH):
-        rows, labels = found[at : at + BATCH], wanted[at : at + BATCH]
-        miss = np.exp(class_odds(weights, bias, rows))
+    rows, steps, outcomes = (np.concatenate(part) for part in zip(*(choices(w, len(weights)) for w in words)))
+    for at in range(0, len(rows), BATCH):
+        own, labels = rows[at : at + BATCH], outcomes[at : at + BATCH]
+        miss = np.exp(odds(weights, bias, own, steps[at : at + BATCH]))
         miss /= miss.sum(axis=1, keepdims=True)
         miss[np.arange(len(labels)), labels] -= 1
-        order = np.argsort(rows, axis=None, kind="stable")
-        hit, first = np.unique(rows.ravel()[order], return_index=True)
+        order = np.argsort(own, axis=None)
+        sorted_rows = own.ravel()[order]
+        first = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
+        hit = sorted_rows[first]
         slope = np.add.reduceat(miss[order // FEATURES], first, axis=0)
         seen[hit] += (slope * slope).mean(axis=1)
         weights[hit] = np.clip(weights[hit] - rate * slope / np.sqrt(seen[hit])[:, None], -MOST, MOST)
@@ -107,15 +129,16 @@ def train(texts: DataFrame, bias: np.ndarray, workers: int = 8, rounds: int = 3,
     In each round every worker starts from the shared weights and updates
     them on its own texts. Each row of the table is then averaged by how much
     each worker learned about it, so what only one of them saw is kept whole.
+    Weights travel in half precision.
     """
     dealt = texts.coalesce(workers)
-    weights, seen = np.zeros((1 << bits, CLASSES), np.float32), np.full(1 << bits, 1e-3, np.float32)
+    weights, seen = np.zeros((STEPS << bits, GROUPS), np.float32), np.full(STEPS << bits, FIRST, np.float32)
 
     def average(parts: pd.DataFrame) -> pd.DataFrame:
         gains = np.stack([np.frombuffer(g, np.float32) for g in parts["gain"]])
         total = np.maximum(gains.sum(axis=0), np.float32(1e-30))
-        mixed = sum(np.frombuffer(w, np.float32).reshape(-1, CLASSES) * (g / total)[:, None] for w, g in zip(parts["weights"], gains))
-        return pd.DataFrame({"block": parts["block"].iloc[:1], "weights": [mixed.astype(np.float32).tobytes()],
+        mixed = sum(np.frombuffer(w, np.float16).reshape(-1, GROUPS) * (g / total)[:, None] for w, g in zip(parts["weights"], gains))
+        return pd.DataFrame({"block": parts["block"].iloc[:1], "weights": [mixed.astype(np.float16).tobytes()],
                              "gain": [((gains * gains).sum(axis=0) / total).astype(np.float32).tobytes()]})
 
     for _ in range(rounds):
@@ -128,7 +151,7 @@ def train(texts: DataFrame, bias: np.ndarray, workers: int = 8, rounds: int = 3,
                 size += sum(map(len, words))
             for at in range(0, len(own) if size else 0, BLOCK_ROWS):
                 block = slice(at, at + BLOCK_ROWS)
-                yield pd.DataFrame({"block": [at], "weights": [own[block].tobytes()], "gain": [(squares[block] - seen[block]).tobytes()]})
+                yield pd.DataFrame({"block": [at], "weights": [own[block].astype(np.float16).tobytes()], "gain": [(squares[block] - seen[block]).tobytes()]})
 
         shape = "block long, weights binary, gain binary"
         found = dealt.mapInPandas(step, shape).groupBy("block").applyInPandas(average, shape).collect()
@@ -136,7 +159,7 @@ def train(texts: DataFrame, bias: np.ndarray, workers: int = 8, rounds: int = 3,
         for row in found:
             gain = np.frombuffer(row.gain, np.float32)
             block = np.arange(row.block, row.block + len(gain))[gain > 0]
-            weights[block] = np.frombuffer(row.weights, np.float32).reshape(-1, CLASSES)[gain > 0]
+            weights[block] = np.frombuffer(row.weights, np.float16).reshape(-1, GROUPS)[gain > 0]
             seen[block] += gain[gain > 0]
     return weights
 
@@ -173,9 +196,9 @@ def score(documents: DataFrame, learn: Column) -> DataFrame:
     for row in counted.where("first AND total > 0").groupBy(kind.alias("kind")).agg(F.sum("total"), F.count(F.lit(1))).collect():
         totals[row[0]], distinct[row[0]] = row[1], row[2]
     everything = int(totals.sum())
-    bias = np.log((totals + 0.5) / (everything + 0.5 * CLASSES)).astype(np.float32)
+    bias = step_bias(totals)
     # Workers and table both grow with the square root of the input, so what a round exchanges grows with the input.
-    weights = train(rows.where("learned").select("text"), bias, workers=int(np.ceil(2 * np.sqrt(parts))) + 6, bits=table_bits(everything))
+    weights = train(rows.where("learned").select("text"), bias, workers=int(np.ceil(np.sqrt(parts))) + 6, bits=table_bits(everything))
     log_class_size = np.log10(totals + 0.5 * (distinct + 1))
     log_all_size = np.log10(everything + 0.5 * (distinct.sum() + 1))
 

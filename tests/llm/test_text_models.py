@@ -150,15 +150,16 @@ def test_feature_table_grows_with_the_training_words():
 def test_context_that_one_worker_alone_saw_is_not_watered_down(spark):
     """Seven of eight made-up parts never hold the word "zu", after which "lo" always comes."""
     texts = spark.createDataFrame([("zu lo " * 300 if i == 0 else "ba mi " * 300,) for i in range(8)], "text string").repartition(8)
-    weights = language_model.train(texts, np.zeros(language_model.CLASSES, np.float32), workers=8)
+    bias = language_model.step_bias(np.zeros(language_model.CLASSES))
+    weights = language_model.train(texts, bias, workers=8)
     words = language_model.tokens("zu lo")[:2]
-    row = language_model.contexts(words, len(weights))[1, 0]
-    assert weights[row].argmax() == language_model.classes(words)[1] and weights[row].max() > 1
+    chance = 10 ** (language_model.class_scores(weights, bias, words) - language_model.class_scores(weights, bias, words[:1]))
+    assert chance > 0.7  # an eighth of what was learned would give 0.05
 
 
 def test_class_and_share_probabilities_sum_to_one():
-    weights = np.random.default_rng(1).normal(size=(1 << language_model.BITS, language_model.CLASSES)).astype(np.float32)
-    bias = np.zeros(language_model.CLASSES, np.float32)
+    weights = np.random.default_rng(1).normal(size=(language_model.STEPS << language_model.BITS, language_model.GROUPS)).astype(np.float32)
+    bias = language_model.step_bias(np.arange(language_model.CLASSES))
     words = language_model.tokens("ba lo mi ta")
     chances = []
     for kind in range(language_model.CLASSES):
