@@ -152,8 +152,8 @@ def test_context_that_one_worker_alone_saw_is_not_watered_down(spark):
     texts = spark.createDataFrame([("zu lo " * 300 if i == 0 else "ba mi " * 300,) for i in range(8)], "text string").repartition(8)
     bias = language_model.step_bias(np.zeros(language_model.CLASSES))
     weights = language_model.train(texts, bias, workers=8)
-    words = language_model.tokens("zu lo")[:2]
-    chance = 10 ** (language_model.class_scores(weights, bias, words) - language_model.class_scores(weights, bias, words[:1]))
+    words = language_model.tokens("zu lo " * 5)[:10]
+    chance = 10 ** (language_model.class_scores(weights, bias, words) - language_model.class_scores(weights, bias, words[:-1]))
     assert chance > 0.7  # an eighth of what was learned would give 0.05
 
 
