@@ -65,17 +65,22 @@ def utf8_text(binary: Column | str) -> Column:
 
 # Python literals that JSON spells differently.
 _PY_LITERALS = (("None", "null"), ("True", "true"), ("False", "false"))
+# A whole string in either quotes, a stretch without quotes, or a quote that nothing closes.
+_RUNS = r"""(?s)('[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++|['"])"""
 
 
 def parse_literal(c: Column | str, schema) -> Column:
     """Parse a dict or list stored as Python text (``{'a': None, 'b': [1, 2]}``) into ``schema``.
 
-    ``None``, ``True`` and ``False`` outside strings (only whole strings follow
-    them) become their JSON spellings; ``from_json`` accepts single quotes as
-    they are.
+    The text is cut once into strings and what lies between them. ``None``,
+    ``True`` and ``False`` outside strings become their JSON spellings;
+    ``from_json`` accepts single quotes as they are.
     """
-    rest = r"""(?=(?:[^'"]++|'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+$)"""
-    out = _col(c)
-    for py, js in _PY_LITERALS:
-        out = F.regexp_replace(out, rf"\b{py}\b{rest}", js)
-    return F.from_json(out, schema)
+    def respell(run: Column) -> Column:
+        out = run
+        for py, js in _PY_LITERALS:
+            out = F.regexp_replace(out, rf"\b{py}\b", js)
+        return F.when(run.rlike("^['\"]"), run).otherwise(out)
+
+    runs = F.regexp_extract_all(_col(c), F.lit(_RUNS), F.lit(1))
+    return F.from_json(F.array_join(F.transform(runs, respell), ""), schema)

@@ -1,10 +1,10 @@
 """Cleaning operators: sentinels, fills, recodes, deduplication and profiles.
 
-Deduplication and duplicate counting group on every column with built-in
-aggregates, which combine map-side: a group holding a third of all rows
-shrinks to one partial row per task before the shuffle. Listing the copies of
-duplicated rows joins the rows back to the per-group counts instead of
-running a window over each group, so a huge group is never sorted in one task.
+Duplicates are found in two steps. The first counts 128-bit hashes of the rows,
+so that nothing but hashes is shuffled; the second compares whole rows, but only
+those whose hash was seen twice. Groups are counted with built-in aggregates,
+which combine map-side: one that holds a third of all rows shrinks to one partial
+row per task before the shuffle, and is never sorted in one task.
 """
 
 from __future__ import annotations
@@ -71,18 +71,39 @@ def recode_values(df: DataFrame, col: str, mapping: dict) -> DataFrame:
     return df.withColumn(col, expr)
 
 
+def row_hash(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a row; equal rows have equal hashes, and a null differs from a missing neighbour."""
+    values = [part for c in columns for part in (_q(c).isNull(), _q(c))]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (0, 1)]
+
+
+def _split_by_hash(df: DataFrame, compare: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The rows with their hashes, the hashes that two or more rows share, and the names of the hash columns."""
+    hashes = row_hash(compare)
+    names = df.select(*hashes).columns
+    seen = df.select(*hashes).groupBy(*names).agg(F.count(F.lit(1)).alias("_seen")).where("_seen >= 2").drop("_seen")
+    return df.select("*", *hashes), seen, names
+
+
 def deduplicate(df: DataFrame) -> DataFrame:
-    """One row of each group of identical rows (null equals null)."""
-    return df.dropDuplicates()
+    """One row of each group of identical rows (null equals null).
+
+    Rows with a hash of their own pass as they are. The input is read three
+    times, so it should be stored or cheap to compute, and the same each time.
+    """
+    hashed, seen, names = _split_by_hash(df, df.columns)
+    alone = hashed.join(seen, names, "left_anti").select(*[_q(c) for c in df.columns])
+    repeated = hashed.join(seen, names, "left_semi").select(*[_q(c) for c in df.columns])
+    return alone.union(repeated.dropDuplicates())
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """``rows`` and ``surplus``: rows beyond the first of each identical group."""
-    groups = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("surplus"),
-    )
+    hashed, seen, names = _split_by_hash(df, df.columns)
+    groups = hashed.join(seen, names, "left_semi").groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    surplus = groups.select(F.lit(0).cast("long").alias("rows"), (F.col("_n") - 1).alias("surplus"))
+    total = df.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(0).cast("long").alias("surplus"))
+    return total.union(surplus).agg(F.sum("rows").alias("rows"), F.sum("surplus").alias("surplus"))
 
 
 def duplicate_rows(df: DataFrame, compare: Sequence[str] | None = None, order: str | None = None,
@@ -90,16 +111,19 @@ def duplicate_rows(df: DataFrame, compare: Sequence[str] | None = None, order: s
     """Rows that equal another row on ``compare`` (null equal to null), with their group size.
 
     ``keep="all"`` lists every copy; ``keep="surplus"`` drops the first copy of
-    each group in ``order``. The per-group counts are an aggregate, joined back
-    to the rows in the way Spark finds best for their real size.
+    each group in ``order``. Only rows that share their hash are grouped; the
+    per-group counts are joined back to them in the way Spark finds best for
+    their real size.
     """
     compare = list(compare or df.columns)
+    hashed, seen, names = _split_by_hash(df, compare)
+    suspects = hashed.join(seen, names, "left_semi").select(*[_q(c) for c in df.columns])
     agg = [F.count(F.lit(1)).alias(copies)]
     if keep == "surplus":
         agg.append(F.min(_q(order)).alias("_first"))
-    groups = df.groupBy(*[_q(c) for c in compare]).agg(*agg).where(F.col(copies) >= 2)
-    joined = df.alias("r").join(groups.alias("g"),
-                                null_safe_condition("r", "g", compare), "inner")
+    groups = suspects.groupBy(*[_q(c) for c in compare]).agg(*agg).where(F.col(copies) >= 2)
+    joined = suspects.alias("r").join(groups.alias("g"),
+                                      null_safe_condition("r", "g", compare), "inner")
     if keep == "surplus":
         joined = joined.where(F.col(f"r.{order}") != F.col("g._first"))
     return joined.select(*[F.col(f"r.`{c}`") for c in df.columns], F.col(f"g.{copies}"))

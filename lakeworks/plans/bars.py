@@ -43,7 +43,7 @@ def volume_return_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def resample_bars(spark: SparkSession, root: str, n: int = 1000, seed: int = 7) -> DataFrame:
     """``n`` bars drawn uniformly at random with replacement, as a replay feed would."""
-    return ops.resample_rows(bars(spark, root).select(*ops.BAR_COLUMNS), n, seed, ["symbol", "Date"])
+    return ops.resample_rows(bars(spark, root).select(*ops.BAR_COLUMNS), n, seed)
 
 
 BARS_CTE = """

@@ -83,6 +83,15 @@ def test_parse_literal_python_text(spark):
     assert got[2].r is None
 
 
+def test_parse_literal_long_and_odd_cells(spark):
+    long = "None " * 100_000 + "\\\\'" * 200_000  # a string of words and escaped quotes
+    cells = ["{'a': '%s', 'b': None}" % long.replace("\\\\", "\\"), """{"a": "it's None", 'b': [True, None]}""", "{'a': 'open, 'b': None", ""]
+    rows = spark.createDataFrame(list(enumerate(cells)), "i int, c string").select("i", text.parse_literal("c", "a string, b string").alias("r"))
+    got = {r.i: r.r for r in rows.collect()}
+    assert got[0].a == "None " * 100_000 + "'" * 200_000 and got[0].b is None
+    assert tuple(got[1]) == ("it's None", "[true,null]")
+
+
 def test_parse_timestamp_lenient_and_strict(spark):
     df = one_col(spark, ["2021-06-01 10:00:00", "June 1"])
     got = [r[0] for r in df.select(time.parse_timestamp("c")).collect()]
