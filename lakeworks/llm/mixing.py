@@ -1,12 +1,15 @@
 """Mixing document sources to target weights.
 
 Each source's documents are dealt to shards and laid end to end in a seeded
-order; equal blocks of words are the unit of the mix, shorter ones in a small
-source so that it too comes near its target. Within a source, Sainte-Lague
-apportionment, which gives each next block to the shard with the highest
-quotient of its target and twice its blocks so far plus one, turns targets
-into whole numbers of blocks per shard. A shard's quota takes all its blocks
-as often as it can and then a seeded, evenly spread choice of them once more.
+order; equal blocks of words are the unit of the mix. Sainte-Lague
+apportionment gives each next block to the shard, of whichever source, with
+the highest quotient of its target and twice its blocks so far plus one. This
+turns targets into whole numbers of blocks. A shard's quota takes all its
+blocks as often as it can and then a seeded, evenly spread choice of them once
+more.
+
+Sources and shards stay in tables. Levels and quotients that all of them share
+are found by a few sums over these tables.
 """
 
 from __future__ import annotations
@@ -18,14 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.text import WORD
+from lakeworks.operators.relational import sequential_id
+from lakeworks.session import shared_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
-#: Slots that a source's documents are dealt to by hash, and bounds on the shards made of them.
-SLOTS = 1024
-SHARDS = 4096
+#: Slots that a source's documents are dealt to by hash, and the words of a shard made of them.
+SLOTS = 1 << 16
 SHARD_WORDS = 250_000
-#: Blocks that a source has at least, as far as it has so many words.
-LEAST_BLOCKS = 64
+#: Blocks that a shard and the smallest target have at least, as far as they have so many words.
+LEAST_BLOCKS = 256
 
 
 def word_count(text: Column) -> Column:
@@ -33,39 +37,59 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def targets(sizes: np.ndarray, weights: np.ndarray, total: float, most: float = 2.0) -> np.ndarray:
-    """Shares of ``total`` by weight, none above ``most`` times its size.
+def targets(sources: DataFrame, total: float, most: float = 2.0) -> Column:
+    """Shares of ``total`` by ``weight``, none above ``most`` times its ``source_size``.
 
     What a source can't take is shared again by weight among the others until
     none is above. If all are full, the rest of the total is left untaken.
     """
-    out = np.zeros(len(sizes))
-    free = np.ones(len(sizes), bool)
-    while free.any():
-        share = (total - out[~free].sum()) * weights / weights[free].sum()
-        over = free & (share > most * sizes)
-        if not over.any():
-            out[free] = share[free]
-            break
-        out[over] = most * sizes[over]
-        free &= ~over
-    return out
-
-
-def apportion(wanted: np.ndarray, blocks: int) -> np.ndarray:
-    """Sainte-Lague seats: ``blocks`` whole blocks dealt to the highest quotients wanted / (2 seats + 1).
-
-    The first seats follow from the common divisor; only the last few are
-    dealt one by one. Equal quotients go to the earlier entry.
+    cap, weight = most * F.col("source_size"), F.col("weight")
+    level = 0.0
+    while True:
+        full = cap < F.lit(level) * weight
+        taken, free = sources.agg(F.sum(F.when(full, cap)), F.sum(F.when(~full, weight))).first()
+        if not free:
+            return cap
+        higher = (total - (taken or 0.0)) / free
+        if higher <= level:
+            return F.least(cap, F.lit(level) * weight)
+        level = higher
+
+
+def apportion(shards: DataFrame, blocks: int, order: Sequence[str], points: int = 30) -> DataFrame:
+    """The shards with their ``quota``: Sainte-Lague seats for what they have ``wanted``.
+
+    ``blocks`` whole blocks go to the highest quotients wanted / (2 seats + 1);
+    equal quotients go to the earlier shard in ``order``. A shard's seats
+    follow from the lowest quotient that still wins one. Each pass over the
+    shards tries many values for it at once.
     """
-    if not len(wanted) or wanted.sum() <= 0:
-        return np.zeros(len(wanted), np.int64)
-    seats = np.maximum(0, np.floor(wanted * blocks / wanted.sum() - 0.5)).astype(np.int64)
-    while seats.sum() > blocks:
-        seats[np.where(seats > 0, wanted / np.maximum(1, 2 * seats - 1), np.inf).argmin()] -= 1
-    for _ in range(blocks - int(seats.sum())):
-        seats[(wanted / (2 * seats + 1)).argmax()] += 1
-    return seats
+    wanted = F.col("wanted")
+
+    def seats(least: float) -> Column:
+        return F.floor((wanted / F.lit(least) + 1) / 2)
+
+    total, highest = shards.agg(F.sum("wanted"), F.max("wanted")).first()
+    if blocks <= 0 or not total:
+        return shards.withColumn("quota", F.lit(0).cast("long"))
+    # All seats are won at ``low``; at ``high`` none is yet, and later no more than there are.
+    low, high, won = total / (2 * blocks + shards.count()) * (1 - 1e-9), highest * (1 + 1e-9), 0
+    while won < blocks and high / low > 1 + 1e-13:
+        tried = np.geomspace(low, high, points + 2)[1:-1].tolist()
+        for least, n in zip(tried, shards.agg(*[F.sum(seats(x)) for x in tried]).first()):
+            if n > blocks:
+                low = max(low, least)
+            else:
+                high, won = least, n
+                break
+    dealt = shards.withColumn("quota", seats(high))
+    if won == blocks:
+        return dealt
+    # The last blocks go one each to shards whose next quotients are equal.
+    following = dealt.withColumn("falling", -wanted / (2 * F.col("quota") + 1)).where(F.col("falling") <= -low * (1 - 1e-12))
+    lucky = sequential_id(following.select("falling", *order), ["falling", *order], "turn").where(F.col("turn") < blocks - won)
+    more = dealt.join(lucky.select(*order, F.lit(1).alias("extra")), list(order), "left")
+    return more.withColumn("quota", F.col("quota") + F.coalesce("extra", F.lit(0))).drop("extra")
 
 
 def mix(documents: DataFrame, keep: Sequence[str] = ("doc_id",), weights: tuple[float, ...] = WEIGHTS,
@@ -74,50 +98,48 @@ def mix(documents: DataFrame, keep: Sequence[str] = ("doc_id",), weights: tuple[
 
     Sources in ascending order, null last, are weighted by repeating
     ``weights``. ``taken`` counts the words the mix takes from a document,
-    repeats included, and is at most ``most`` (a whole number) times its
-    size. Blocks have ``block`` words, or fewer in a small source. Sizes and order depend on the rows alone, so reruns agree. The
-    machine that sets quotas sees one row per source and slot.
+    repeats included, and is at most ``most`` (a whole number) times its size;
+    null and empty texts have size 0, and nothing is taken from them. Blocks
+    have ``block`` words, or fewer if the smallest target asks for it. Sizes
+    and order depend on the rows alone, so reruns agree.
     """
+    shared_dir(documents.sparkSession)
     dealt = F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
     rows = (documents.select(F.struct(*keep).alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"), dealt.alias("dealt"))
             .withColumn("slot", F.pmod(F.xxhash64("dealt"), F.lit(SLOTS)).cast("int")))
-    slots = rows.groupBy("source", "slot").agg(F.sum("size").alias("words")).collect()
-    slots.sort(key=lambda r: (r.source is None, r.source or "", r.slot))
-    names = list(dict.fromkeys(r.source for r in slots))
-    place = np.array([names.index(r.source) for r in slots], np.int64)
-    words = np.array([r.words for r in slots], np.int64)
-    sizes = np.bincount(place, words, minlength=len(names))
-    total = float(sizes.sum())
-    goals = targets(sizes, np.array([weights[i % len(weights)] for i in range(len(names))]), total_share * total, most)
-    # Slots join to shards of about equal size, so that a large source is spread over many tasks.
-    parts = np.minimum(SLOTS, sizes // max(SHARD_WORDS, total / SHARDS) + 1).astype(np.int64)
-    shard = np.array([r.slot for r in slots], np.int64) * parts[place] // SLOTS
-    shards, of = np.unique(place * SLOTS + shard, return_inverse=True)
-    held = np.bincount(of, words, minlength=len(shards))
-    owner = shards // SLOTS
-    lengths = np.clip(sizes // LEAST_BLOCKS, 1, block).astype(np.int64)
-    cut = np.maximum(1, -(-held // lengths[owner])).astype(np.int64)
-    wanted = goals[owner] * held / np.maximum(1, sizes[owner])
-    bounds = np.searchsorted(owner, np.arange(len(names) + 1))
-    dealt_blocks = [apportion(wanted[a:b], round(float(goals[i] / lengths[i]))) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-    quotas = np.minimum(np.concatenate([np.zeros(0, np.int64), *dealt_blocks]), int(most) * cut)
-    plan = documents.sparkSession.createDataFrame(
-        [(names[i], r.slot, int(sizes[i]), float(goals[i]), int(shards[j]), int(lengths[i]), int(cut[j]), int(quotas[j])) for r, i, j in zip(slots, place, of)],
-        "name string, part int, source_size long, target double, shard long, length long, blocks long, quota long")
-    # At most SLOTS short rows per source.
-    placed = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")) & (F.col("slot") == F.col("part")))
-    order = Window.partitionBy("shard").orderBy("dealt", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    ends = placed.withColumn("end", F.sum("size").over(order))
+    slots = rows.groupBy("source", "slot").agg(F.sum("size").alias("words")).checkpoint()
+    sizes = slots.groupBy("source", F.col("source").isNull().alias("nameless")).agg(F.sum("words").alias("source_size"))
+    sources = sequential_id(sizes, ["nameless", "source"], "place")
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("place") % len(weights) + 1).cast("int"))
+    sources = sources.select("place", F.col("source").alias("name"), "source_size", weight.alias("weight"),
+                             (F.floor(F.col("source_size") / SHARD_WORDS) + 1).alias("parts")).checkpoint()
+    total = total_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    sources = sources.withColumn("target", targets(sources, total, most).cast("double"))
+    goal, smallest = sources.agg(F.sum("target"), F.min(F.when(F.col("target") > 0, F.col("target")))).first()
+    length = int(max(1, min(block, min(smallest or 0, SHARD_WORDS) // LEAST_BLOCKS)))
+
+    def placed(table: DataFrame) -> DataFrame:
+        """Rows with what is known of their source, and their shard: neighbouring slots of about equal size together."""
+        shard = F.floor(F.col("slot") * F.least("parts", F.lit(SLOTS)) / SLOTS)
+        return table.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("shard", shard)
+
+    shards = placed(slots).groupBy("place", "shard", "target", "source_size").agg(F.sum("words").alias("held"))
+    shards = shards.select("place", "shard", F.greatest(F.lit(1), F.ceil(F.col("held") / length)).alias("blocks"),
+                           F.coalesce(F.try_divide(F.col("target") * F.col("held"), "source_size"), F.lit(0.0)).alias("wanted")).checkpoint()
+    quotas = apportion(shards, round((goal or 0) / length), ["place", "shard"])
+    quotas = quotas.select("place", "shard", "blocks", F.least("quota", int(most) * F.col("blocks")).alias("quota"))
+    order = Window.partitionBy("place", "shard").orderBy("dealt", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    ends = placed(rows).join(quotas, ["place", "shard"]).withColumn("end", F.sum("size").over(order))
     extra = F.expr("quota % blocks")
 
     def before(words: Column) -> Column:
         """Words taken from the first ``words`` words of a shard."""
-        whole = F.floor(words / F.col("length"))
-        start = F.pmod(F.xxhash64(F.lit(seed), F.col("shard")), F.col("blocks"))
+        whole = F.floor(words / length)
+        start = F.pmod(F.xxhash64(F.lit(seed), F.col("place"), F.col("shard")), F.col("blocks"))
         chosen = F.floor((whole * extra + start) / F.col("blocks"))
         here = F.floor(((whole + 1) * extra + start) / F.col("blocks")) - chosen
         chosen = chosen - F.floor(start / F.col("blocks"))
-        return F.floor(F.col("quota") / F.col("blocks")) * words + chosen * F.col("length") + here * (words - whole * F.col("length"))
+        return F.floor(F.col("quota") / F.col("blocks")) * words + chosen * length + here * (words - whole * length)
 
     taken = (before(F.col("end")) - before(F.col("end") - F.col("size"))).cast("long")
     return ends.select("document", "size", "source_size", "target", taken.alias("taken"))

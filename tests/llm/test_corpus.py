@@ -87,22 +87,34 @@ def test_one_id_with_two_texts_is_two_documents(spark):
     assert kept.columns == docs.columns and simhash.one_of_each(docs.limit(0)).count() == 0
 
 
-def test_targets_fill_up_by_weight():
-    sizes, weights = np.array([10.0, 100.0, 1000.0]), np.array([5.0, 2.0, 1.0])
-    assert mixing.targets(sizes, weights, 500.0).tolist() == [20.0, 200.0, 280.0]
-    assert mixing.targets(sizes, weights, 5000.0).tolist() == [20.0, 200.0, 2000.0]
-    assert mixing.targets(np.zeros(2), np.ones(2), 0.0).tolist() == [0.0, 0.0]
+def test_targets_fill_up_by_weight(spark):
+    sources = spark.createDataFrame([(10, 5.0), (100, 2.0), (1000, 1.0)], "source_size long, weight double")
+    found = lambda table, total: [r[0] for r in table.orderBy("source_size").select(mixing.targets(table, total)).collect()]
+    assert found(sources, 500.0) == [20.0, 200.0, 280.0]
+    assert found(sources, 5000.0) == [20.0, 200.0, 2000.0]
+    assert found(spark.createDataFrame([(0, 1.0), (0, 1.0)], sources.schema), 0.0) == [0.0, 0.0]
 
 
-def test_apportionment_follows_highest_quotients():
+def test_apportionment_follows_highest_quotients(spark):
     rng = np.random.default_rng(2)
-    for _ in range(50):
-        wanted = rng.integers(0, 50, 6).astype(float)
-        blocks = int(rng.integers(0, 40))
-        seats = np.zeros(6, np.int64)
+    for case in range(16):
+        wanted = rng.integers(0, (50, 3, 1e6)[case % 3], (6, 40)[case % 2]).astype(float)
+        blocks = int(rng.integers(0, (40, 900)[case % 2]))
+        seats = np.zeros(len(wanted), np.int64)
         for _ in range(blocks if wanted.sum() else 0):
             seats[(wanted / (2 * seats + 1)).argmax()] += 1
-        assert mixing.apportion(wanted, blocks).tolist() == seats.tolist()
+        shards = spark.createDataFrame(list(enumerate(wanted.tolist())), "place int, wanted double").coalesce(2)
+        assert [r.quota for r in mixing.apportion(shards, blocks, ["place"]).orderBy("place").collect()] == seats.tolist()
+
+
+def test_blocks_are_dealt_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 700)
+    docs = documents(spark, [(i, "ba " * (1 + i % 90), "aa", "abc"[min(i % 7, 2)]) for i in range(900)])
+    rows = mixing.mix(docs, ["doc_id", "source"]).select("document.*", "size", "source_size", "target", "taken").collect()
+    assert len(rows) == 900 and all(0 <= r.taken <= 2 * r.size for r in rows)
+    for name in "abc":
+        own = [r for r in rows if r.source == name]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.02 * own[0].target
 
 
 def test_mix_meets_targets_and_repeats(spark):
