@@ -57,7 +57,7 @@ def look(ids: np.ndarray, points: np.ndarray, queries: np.ndarray, best: Best) -
         if not len(rows):
             return
         if ball.halves is None:
-            best.offer(rows, ids[ball.rows], (exact(queries[rows]) @ exact(points[ball.rows]).T).astype(float))
+            best.offer(rows, ids[ball.rows], (exact(queries[rows]) @ exact(points[ball.rows]).T).astype(best.scores.dtype))
             return
         left, right = ball.halves
         nearer = bounds(left, rows) >= bounds(right, rows)
@@ -68,6 +68,10 @@ def look(ids: np.ndarray, points: np.ndarray, queries: np.ndarray, best: Best) -
     visit(grow(points, np.arange(len(points))), np.arange(len(queries)))
 
 
-def largest_products(vectors: DataFrame, chosen: Column, k: int = 5) -> DataFrame:
-    """The k largest inner products of each chosen vector with all others; see ``shards.search``."""
-    return search(vectors, chosen, k, look)
+def largest_products(vectors: DataFrame, chosen: Column, k: int = 5, whole: bool = False) -> DataFrame:
+    """The k largest inner products of each chosen vector with all others; see ``shards.search``.
+
+    With ``whole``, all components are whole numbers, and so are the scores:
+    exact as long as they fit 64 bits.
+    """
+    return search(vectors, chosen, k, look, score="long" if whole else "double")

@@ -120,7 +120,7 @@ def usable_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector, its components in steps of 1/256."""
     steps = usable_vectors(spark, sf_dir).withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256).cast("double")))
-    return ball_tree.largest_products(steps, F.col("vec_id") % 50 == 0).withColumn("score", F.col("score").cast("long"))
+    return ball_tree.largest_products(steps, F.col("vec_id") % 50 == 0, whole=True)
 
 
 def near_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
