@@ -22,7 +22,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that rank below the quality line learned from the labels."""
+    """Drop documents that rank below the quality line learned from the labels; a null text ranks as an empty one."""
     few_at_a_time(spark)
     model = quality.train(docs, learnable_labels(spark, sf_dir, "quality"))
     return docs.where(quality.quality(model, F.col("text")) >= quality.KEEP_FROM)
@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document with its id, source and language."""
+    """The token ids of each document with its id, source and language; null and empty texts have none."""
     few_at_a_time(spark)
     tokens = tokenizer.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     return docs.select("doc_id", "source", "lang", tokenizer.encode(tokens, F.col("text")).alias("token_ids"))
