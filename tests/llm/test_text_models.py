@@ -112,6 +112,26 @@ def test_quality_of_unseen_texts_and_odd_rows(spark):
     assert docs.select(quality.quality(None, F.col("text")).alias("s")).first().s == 0.5
 
 
+def test_quality_learns_from_every_labelled_text(spark, monkeypatch):
+    """Made-up texts in several blocks; only 1 of 200 is poor, and each of them reaches every block."""
+    monkeypatch.setattr(quality, "BLOCK_ROWS", 1000)
+    monkeypatch.setattr(quality, "BLOCK_LEAST", 50)
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 200 == 0, "%%% $$$ ba ba").otherwise("ba lo mi ta").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 200 != 0).cast("int").alias("label"))
+    sums, seen = quality.newton_sums, []
+
+    def watched(paired, weights):
+        if not seen:
+            seen.extend((len(r.good) // 4 // len(weights), len(r.poor) // 4 // len(weights)) for r in paired.collect())
+        return sums(paired, weights)
+
+    monkeypatch.setattr(quality, "newton_sums", watched)
+    model = quality.train(docs, labels)
+    assert len(seen) == 10 and sum(good for good, _ in seen) == 8955
+    assert {poor for _, poor in seen} == {45}
+    assert model.score("ba lo mi ta") >= quality.KEEP_FROM > model.score("%%% $$$ ba ba")
+
+
 def test_language_model_counts_and_gain(spark):
     docs = corpus(spark, 200)
     learn = ~in_fold(F.col("doc_id"), 5, 1)
