@@ -115,14 +115,18 @@ def catalog_documents(spark: SparkSession, folder: str, out: str, prefix: str) -
     ``folder`` holds a folder ``endpoint=name`` for each kind of document, with
     one document per file. Nothing need be known about their fields. The
     records of an endpoint go to table ``prefix_name``, stored under ``out``.
+    Opening a file costs more than reading it, so each is opened once and its
+    text stored with the others.
     """
     prepare(spark)
-    texts = spark.read.option("wholetext", True).text(folder)
+    store = run_dir(spark, "document-texts")
     with setting(spark, "spark.sql.caseSensitive", "true"):  # names may differ by case alone
         for name in folder_names(spark, folder):
             if name.startswith("endpoint="):
-                schema = read_json_documents(spark, f"{folder}/{name}").schema
-                records = flat_records(spark.read.option("wholetext", True).text(f"{folder}/{name}"), "value", schema)
+                spark.read.option("wholetext", True).text(f"{folder}/{name}").write.parquet(f"{store}/{name}")
+                texts = spark.read.schema("value string").parquet(f"{store}/{name}")
+                schema = read_json_documents(spark, texts.rdd.map(lambda row: row.value)).schema
+                records = flat_records(texts, "value", schema)
                 if records is not None:
                     records.write.option("path", f"{out}/{name}").saveAsTable(f"{prefix}_{name.split('=', 1)[1]}")
-    return field_catalog(texts, "value", ["endpoint"])
+    return field_catalog(spark.read.parquet(store), "value", ["endpoint"])
