@@ -22,6 +22,9 @@ FEATURES = [
     "RatecodeID", "PULocationID", "DOLocationID", "payment_type", "pickup_hour", "pickup_weekday",
 ]
 
+# Trips that one task trains on.
+TASK_ROWS = 500_000
+
 
 def with_features(trips: DataFrame) -> DataFrame:
     """Trips with the duration label (minutes) and feature columns; null and NaN features become -1."""
@@ -33,8 +36,18 @@ def with_features(trips: DataFrame) -> DataFrame:
     return df.withColumns({f"_x_{c}": F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), F.lit(-1.0)) for c in FEATURES})
 
 
+def in_small_tasks(rows: DataFrame, most: int = TASK_ROWS) -> DataFrame:
+    """The same rows, dealt out evenly in tasks of about ``most`` if any task holds more than that."""
+    found = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    return rows.repartition(found[1] // most + 1) if found[0] and found[0] > most else rows
+
+
 def fit_duration_model(train: DataFrame, max_iter: int = 10, max_depth: int = 5, seed: int = 11) -> PipelineModel:
-    """Fit the feature assembler and boosted trees on labelled trips."""
+    """Fit the feature assembler and boosted trees on labelled trips.
+
+    Every round reads all of a task's trips from memory, so tasks are kept small.
+    """
+    train = in_small_tasks(train.select("actual_minutes", *(f"_x_{c}" for c in FEATURES)))
     assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in FEATURES], outputCol="_features")
     gbt = GBTRegressor(featuresCol="_features", labelCol="actual_minutes", predictionCol="predicted_minutes",
                        maxIter=max_iter, maxDepth=max_depth, lossType="absolute", seed=seed)

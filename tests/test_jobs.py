@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.operators import bars as bar_ops, publishing, quality
+from lakeworks.operators import bars as bar_ops, duration, publishing, quality
 from lakeworks.plans import bars, loading, publish, streams, trips
 from lakeworks.schemas import BROKER_MESSAGES, YELLOW_TRIPS
 from lakeworks.sources import files
@@ -80,6 +80,15 @@ def test_duration_model_beats_median_by_the_law(spark, sf_medium):
     assert mae <= 0.8 * base
 
 
+def test_training_tasks_stay_small_as_trips_grow(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    dealt = duration.in_small_tasks(rows, most=100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert duration.in_small_tasks(rows, most=500) is rows
+
+
 def test_saved_duration_model_is_reused(spark, sf_small, scratch_dir):
     path = f"{scratch_dir}/model"
     first = trips.predict_trip_duration(spark, sf_small, model_path=path).collect()
