@@ -16,14 +16,14 @@ no machine ever holds the whole vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.llm.text import span_hashes, utf8, word_spans
+from lakeworks.llm.text import span_hashes, word_spans
 from lakeworks.session import run_dir
 
 #: Groups of classes, and classes in each.
@@ -44,16 +44,35 @@ FIRST = 4.0
 #: Bound of a weight, so that the odds of any context stay within single precision.
 MOST = 20
 PART_BYTES = 8 << 20
+#: Texts scored at a time, so that what their words need stays small.
+TEXTS = 100
 SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+#: Class of a word by its last two bytes.
+KINDS = (np.arange(1 << 16, dtype=np.uint64) * SALTS[0] >> np.uint64(40)) % END
+#: A product with it puts the sum of a row in each of the row's places.
+SUMS = np.ones((GROUPS, GROUPS), np.float32)
+#: Bytes of text hashed at a time, few enough for the processor's cache.
+HASH_BLOCK = 1 << 14
+
+
+def tokens_of(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some texts as hashes, one end token after each text, and each text's number of tokens; null counts as empty."""
+    coded = [(text or "").encode("utf-8", "replace") for text in texts]
+    data = np.frombuffer(b"\n".join(coded).lower(), np.uint8)
+    starts, ends = word_spans(data)
+    ending = data[ends - 1].astype(np.int64) << 8 | data[np.maximum(starts, ends - 2)]
+    upto = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in coded], dtype=np.int64))
+    lengths = np.diff(upto, prepend=0) + 1
+    words = np.full(len(starts) + len(coded), END, np.uint64)
+    inside = np.ones(len(words), bool)
+    inside[np.cumsum(lengths) - 1] = False
+    words[inside] = span_hashes(data, starts, ends, HASH_BLOCK) & ~np.uint64(CLASSES - 1) | KINDS[ending]
+    return words, lengths
 
 
 def tokens(text: str | None) -> np.ndarray:
-    """The words of a text as hashes, then one end token; null counts as empty."""
-    data = utf8(text)
-    starts, ends = word_spans(data)
-    ending = data[ends - 1].astype(np.uint64) << np.uint64(8) | data[np.maximum(starts, ends - 2)]
-    kind = (ending * SALTS[0] >> np.uint64(40)) % END
-    return np.append(span_hashes(data, starts, ends) & ~np.uint64(CLASSES - 1) | kind, END)
+    """The words of one text as hashes, then one end token."""
+    return tokens_of([text])[0]
 
 
 def classes(words: np.ndarray) -> np.ndarray:
@@ -65,19 +84,43 @@ def table_bits(words: int) -> int:
     return BITS + max(0, int(np.ceil(np.log2(max(1, words) / TABLE_WORDS) / 2)))
 
 
-def contexts(words: np.ndarray, rows: int) -> np.ndarray:
-    """Contexts of each position of one text, among ``rows`` (a power of two): n-gram and skip features, hashed."""
+def contexts(words: np.ndarray, starts: np.ndarray, rows: int) -> np.ndarray:
+    """Contexts of each position of some texts, among ``rows`` (a power of two): n-gram and skip features, hashed.
+
+    ``starts`` are the positions where texts begin; what comes before a text counts as end tokens.
+    """
     before = np.concatenate([np.full(4, END, np.uint64), words])
-    last, second, third, fourth = (before[4 - back : 4 - back + len(words)] for back in (1, 2, 3, 4))
+    past = []
+    for back in (1, 2, 3, 4):
+        past.append(before[4 - back : 4 - back + len(words)].copy())
+        for at in range(back):
+            first = starts + at
+            past[-1][first[first < len(words)]] = END
+    last, second, third, fourth = past
     pair = lambda a, b: (a & END) * np.uint64(CLASSES) + (b & END) + np.uint64(1)
-    return np.stack([last, second, pair(last, second), pair(third, fourth)], axis=1) * SALTS >> np.uint64(65 - rows.bit_length())
+    found = np.stack([last, second, pair(last, second), pair(third, fourth)])
+    found *= SALTS[:, None]
+    found >>= np.uint64(65 - rows.bit_length())
+    return found.view(np.int64)
 
 
-def choices(words: np.ndarray, table_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The choices of group and class for each word of a text: their rows in the weight table, the step, and the outcome."""
-    base = contexts(words, table_rows // STEPS).astype(np.int64) * STEPS
-    group, member = np.divmod(classes(words), GROUPS)
-    return np.concatenate([base, base + 1 + group[:, None]]), np.concatenate([0 * group, 1 + group]), np.concatenate([group, member])
+def choices(words: np.ndarray, lengths: np.ndarray, table_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices of group and class for each word of some texts: their rows in the weight table, the step, and the outcome.
+
+    A text's choices lie together, first those of groups, then those of classes.
+    """
+    starts = np.cumsum(lengths) - lengths
+    base = contexts(words, starts, table_rows // STEPS) * STEPS
+    kind = classes(words)
+    group, member = kind // GROUPS, kind & (GROUPS - 1)
+    second = np.repeat(np.tile([False, True], len(lengths)), np.repeat(lengths, 2))
+    first, then = np.flatnonzero(~second), np.flatnonzero(second)
+    rows, steps, outcomes = np.empty((FEATURES, len(second)), np.int64), np.zeros(len(second), np.int64), np.empty(len(second), np.int64)
+    steps[then] = 1 + group
+    outcomes[first], outcomes[then] = group, member
+    for own, context in zip(rows, base):
+        own[first], own[then] = context, context + 1 + group
+    return rows, steps, outcomes
 
 
 def step_bias(totals: np.ndarray) -> np.ndarray:
@@ -89,38 +132,51 @@ def step_bias(totals: np.ndarray) -> np.ndarray:
 
 def odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Logarithms of the outcomes' unscaled odds, one row for each choice."""
-    out = bias[steps]
-    for feature in range(FEATURES):
-        out += weights[rows[:, feature]]
+    out = bias.take(steps, axis=0)
+    for own in rows:
+        out += weights.take(own, axis=0)
     return out
 
 
+def text_scores(weights: np.ndarray, bias: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Log10 probability of the classes of each text's words, a small batch at a time."""
+    rows, steps, outcomes = choices(words, lengths, len(weights))
+    logs = np.empty(len(steps))
+    for at in range(0, len(steps), BATCH):
+        batch = slice(at, at + BATCH)
+        found = odds(weights, bias, rows[:, batch], steps[batch])
+        logs[batch] = found[np.arange(len(found)), outcomes[batch]] - np.log(np.exp(found) @ SUMS[0])
+    return np.add.reduceat(logs, 2 * (np.cumsum(lengths) - lengths)) / np.log(10)
+
+
 def class_scores(weights: np.ndarray, bias: np.ndarray, words: np.ndarray) -> float:
-    """Log10 probability of the classes of one text's words, a small batch at a time."""
-    total = 0.0
-    rows, steps, outcomes = choices(words, len(weights))
-    for at in range(0, len(rows), BATCH):
-        found = odds(weights, bias, rows[at : at + BATCH], steps[at : at + BATCH])
-        own = found[np.arange(len(found)), outcomes[at : at + BATCH]]
-        total += float((own - np.log(np.exp(found).sum(axis=1))).sum())
-    return total / np.log(10)
+    """Log10 probability of the classes of one text's words."""
+    return float(text_scores(weights, bias, words, np.array([len(words)]))[0])
 
 
-def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, words: list[np.ndarray], rate: float = 0.25) -> None:
+def update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, words: np.ndarray, lengths: np.ndarray, rate: float = 0.25) -> None:
     """One pass of adaptive gradient steps over some texts, in place."""
-    rows, steps, outcomes = (np.concatenate(part) for part in zip(*(choices(w, len(weights)) for w in words)))
-    for at in range(0, len(rows), BATCH):
-        own, labels = rows[at : at + BATCH], outcomes[at : at + BATCH]
-        miss = np.exp(odds(weights, bias, own, steps[at : at + BATCH]))
-        miss /= miss.sum(axis=1, keepdims=True)
-        miss[np.arange(len(labels)), labels] -= 1
-        order = np.argsort(own, axis=None)
-        sorted_rows = own.ravel()[order]
-        first = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
-        hit = sorted_rows[first]
-        slope = np.add.reduceat(miss[order // FEATURES], first, axis=0)
-        seen[hit] += (slope * slope).mean(axis=1)
-        weights[hit] = np.clip(weights[hit] - rate * slope / np.sqrt(seen[hit])[:, None], -MOST, MOST)
+    rows, steps, outcomes = choices(words, lengths, len(weights))
+    place, turn = np.empty(len(weights), np.uint16), np.arange(FEATURES * BATCH, dtype=np.uint16)
+    whole_rows = weights.view(f"V{4 * GROUPS}").ravel()
+    for at in range(0, len(steps), BATCH):
+        batch = slice(at, at + BATCH)
+        miss = np.exp(odds(weights, bias, rows[:, batch], steps[batch]))
+        miss /= miss @ SUMS
+        miss[np.arange(len(miss)), outcomes[batch]] -= 1
+        # Number the rows that the batch hits, each once, by which of its hits comes last.
+        own = rows[:, batch].ravel()
+        place[own] = turn[: len(own)]
+        hit = own.take(np.flatnonzero(place.take(own) == turn[: len(own)]))
+        place[hit] = turn[: len(hit)]
+        number = place.take(own).astype(np.int64)
+        slope = np.array([np.bincount(number, part, len(hit)) for part in np.tile(miss.T.astype(np.float64), FEATURES)], np.float32)
+        squares = seen.take(hit) + (slope * slope).mean(axis=0)
+        seen[hit] = squares
+        slope *= rate / np.sqrt(squares)
+        changed = weights.take(hit, axis=0)
+        changed -= slope.T
+        whole_rows[hit] = np.clip(changed, -MOST, MOST, out=changed).view(whole_rows.dtype).ravel()
 
 
 def train(texts: DataFrame, bias: np.ndarray, workers: int = 8, rounds: int = 3, bits: int = BITS) -> np.ndarray:
@@ -146,9 +202,9 @@ def train(texts: DataFrame, bias: np.ndarray, workers: int = 8, rounds: int = 3,
         def step(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights, seen: np.ndarray = seen) -> Iterator[pd.DataFrame]:
             own, squares, size = weights.copy(), seen.copy(), 0
             for batch in batches:
-                words = [tokens(t) for t in batch["text"]]
-                update(own, squares, bias, words)
-                size += sum(map(len, words))
+                words, lengths = tokens_of(batch["text"])
+                update(own, squares, bias, words, lengths)
+                size += len(words)
             for at in range(0, len(own) if size else 0, BLOCK_ROWS):
                 block = slice(at, at + BLOCK_ROWS)
                 yield pd.DataFrame({"block": [at], "weights": [own[block].astype(np.float16).tobytes()], "gain": [(squares[block] - seen[block]).tobytes()]})
@@ -178,10 +234,9 @@ def score(documents: DataFrame, learn: Column) -> DataFrame:
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(parts)).cast("int"))
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
-        words = [tokens(t) for t in part["text"]]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        words, lengths = tokens_of(part["text"])
         learned = np.repeat(part["learned"].to_numpy(bool), lengths)
-        every, place = np.unique(np.concatenate(words), return_inverse=True)
+        every, place = np.unique(words, return_inverse=True)
         return pd.DataFrame({"part": part["part"].iloc[0], "word": every.view(np.int64),
                              "n": np.bincount(place[learned], minlength=len(every))})
 
@@ -203,17 +258,17 @@ def score(documents: DataFrame, learn: Column) -> DataFrame:
     log_all_size = np.log10(everything + 0.5 * (distinct.sum() + 1))
 
     def judge(part: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(counts["word"].to_numpy())
-        known, often = counts["word"].to_numpy()[order], counts["total"].to_numpy()[order]
-        out = []
-        for text in part["text"]:
-            words = tokens(text)
-            seen = often[np.searchsorted(known, words.view(np.int64))]
+        known, often, out = pd.Index(counts["word"]), counts["total"].to_numpy(), []
+        for at in range(0, len(part), TEXTS):
+            words, lengths = tokens_of(part["text"].iloc[at : at + TEXTS])
+            starts = np.cumsum(lengths) - lengths
+            seen = often[known.get_indexer(words.view(np.int64))]
             often_seen = np.log10(seen + 0.5)
-            in_class = float((often_seen - log_class_size[classes(words)]).sum())
-            out.append((len(words), int((seen > 0).sum()), float((often_seen - log_all_size).sum()),
-                        class_scores(weights, bias, words) + in_class))
-        scored = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
+            out.append(pd.DataFrame({
+                "n_tokens": lengths, "n_known": np.add.reduceat(seen > 0, starts, dtype=np.int64),
+                "base_score": np.add.reduceat(often_seen - log_all_size, starts),
+                "score": text_scores(weights, bias, words, lengths) + np.add.reduceat(often_seen - log_class_size[classes(words)], starts)}))
+        scored = pd.concat(out, ignore_index=True)
         return pd.concat([part[["doc_id", "learned"]].reset_index(drop=True), scored.assign(train_tokens=everything)], axis=1)
 
     key = documents.schema["doc_id"].dataType.simpleString()

@@ -49,7 +49,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, block: int = BLOCK) -> np.ndarray:
     """A 64-bit hash of each span ``data[start:end]``; spans come in order of their start.
 
     The polynomial hash of a span is the difference of two running sums, so
@@ -59,7 +59,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     done = 0
     while done < len(starts):
         first = int(starts[done])
-        upto = max(done + 1, int(np.searchsorted(ends, first + BLOCK, "right")))
+        upto = max(done + 1, int(np.searchsorted(ends, first + block, "right")))
         last = int(ends[done:upto].max())
         power, inverse = _powers(max(12, (last - first).bit_length()))
         sums = np.zeros(last - first + 1, np.uint64)

@@ -177,6 +177,34 @@ def test_context_that_one_worker_alone_saw_is_not_watered_down(spark):
     assert chance > 0.7  # an eighth of what was learned would give 0.05
 
 
+def test_texts_taken_together_are_read_as_alone():
+    texts = ["ba lo mi", None, "ta", *odd_texts(), "Ba LO mi ta ren"]
+    words, lengths = language_model.tokens_of(texts)
+    alone = [language_model.tokens(t) for t in texts]
+    assert lengths.tolist() == [len(w) for w in alone] and (words == np.concatenate(alone)).all()
+    weights = np.random.default_rng(1).normal(size=(language_model.STEPS << language_model.BITS, language_model.GROUPS)).astype(np.float32)
+    bias = language_model.step_bias(np.arange(language_model.CLASSES))
+    together = language_model.text_scores(weights, bias, words, lengths)
+    assert together == pytest.approx([language_model.class_scores(weights, bias, w) for w in alone], rel=1e-5)
+    assert np.isfinite(language_model.text_scores(np.sign(weights) * language_model.MOST, bias, words, lengths)).all()
+
+
+def test_weight_update_follows_the_gradient():
+    words, lengths = language_model.tokens_of(["ba lo ba lo ba lo", "mi ta", ""])
+    bias = language_model.step_bias(np.ones(language_model.CLASSES))
+    weights = np.zeros((language_model.STEPS << language_model.BITS, language_model.GROUPS), np.float32)
+    seen = np.full(len(weights), language_model.FIRST, np.float32)
+    rows, steps, outcomes = language_model.choices(words, lengths, len(weights))
+    slope = np.zeros(weights.shape)
+    for row, step, outcome in zip(rows.T, steps, outcomes):
+        chance = np.exp(bias[step]) / np.exp(bias[step]).sum()
+        for hit in row:
+            slope[hit] += chance - np.eye(language_model.GROUPS)[outcome]
+    squares = language_model.FIRST + (slope**2).mean(axis=1)
+    language_model.update(weights, seen, bias, words, lengths)
+    assert np.allclose(seen, squares, atol=1e-4) and np.allclose(weights, -0.25 * slope / np.sqrt(squares)[:, None], atol=1e-5)
+
+
 def test_class_and_share_probabilities_sum_to_one():
     weights = np.random.default_rng(1).normal(size=(language_model.STEPS << language_model.BITS, language_model.GROUPS)).astype(np.float32)
     bias = language_model.step_bias(np.arange(language_model.CLASSES))
